@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -52,6 +53,9 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per stored table."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # DuckDB folds isnan() to false from Parquet column statistics, which do
+    # not record NaN; turn that optimizer pass off so NaN rows are seen.
+    con.execute("SET disabled_optimizers = 'statistics_propagation'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
@@ -60,7 +64,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -68,20 +72,25 @@ def _norm(v):
         if math.isinf(v):
             return v
         return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(_plain(x)) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     return v
 
 
+def _plain(x):
+    if isinstance(x, np.ndarray):
+        return x.tolist()
+    if isinstance(x, np.generic):
+        return x.item()
+    return x
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x.item() if hasattr(x, "item") and not isinstance(x, (list, tuple)) else x)
-                         for x in rec))
+        out.append(tuple(_norm(_plain(x)) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
