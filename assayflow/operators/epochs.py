@@ -26,7 +26,11 @@ def evaluation_entries(log: DataFrame) -> DataFrame:
 
 
 def best_entries(entries: DataFrame, keys: tuple[str, ...] = LOG_KEYS) -> DataFrame:
-    """Per group: ``*keys, best_epoch, best_step, best_score, best_logged_at``."""
+    """Per group: ``*keys, best_epoch, best_step, best_score, best_logged_at``.
+
+    ``entries`` carries ``epoch, step, eval_score, logged_at``; log order is
+    (logged_at, step).
+    """
     score = F.col("eval_score")
     qualifies = ~F.isnan(score) & (score > F.lit(float("-inf")))
     entry = F.struct(F.col("epoch").alias("epoch"), F.col("step").alias("step"),
