@@ -69,9 +69,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isinf(v):
-            return v
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(_plain(x)) for x in v)
     if isinstance(v, pd.Timestamp):
@@ -91,7 +89,21 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(_plain(x)) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(row):
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(spark_df, duck_sql: str, tables_dir: str, columns: list[str] | None = None) -> int:
@@ -104,5 +116,5 @@ def assert_same(spark_df, duck_sql: str, tables_dir: str, columns: list[str] | N
     g, w = rows_of(got, cols), rows_of(want, cols)
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs duckdb {len(w)}"
     for a, b in zip(g, w):
-        assert a == b, f"first difference: spark {a} vs duckdb {b}"
+        assert _close(a, b), f"first difference: spark {a} vs duckdb {b}"
     return len(g)
