@@ -19,15 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _local_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = 0
-    for pdf in batches:
-        pdf = pdf.copy()
-        pdf["_local"] = range(seen, seen + len(pdf))
-        seen += len(pdf)
-        yield pdf
-
-
 def with_positions(df: DataFrame, order_col: str, name: str = "position",
                    partitions: int | None = None) -> DataFrame:
     """Add ``name`` (bigint): the row's 0-based rank in ascending ``order_col`` (unique values)."""
@@ -41,8 +32,18 @@ def with_positions(df: DataFrame, order_col: str, name: str = "position",
     for pid in sorted(counts):
         offsets[pid] = acc
         acc += counts[pid]
+    # Defined here so it is shipped to the Python workers by value and does
+    # not need this package installed there.
+    def local_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = 0
+        for pdf in batches:
+            pdf = pdf.copy()
+            pdf["_local"] = range(seen, seen + len(pdf))
+            seen += len(pdf)
+            yield pdf
+
     schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-    local = ranged.mapInPandas(_local_positions, schema)
+    local = ranged.mapInPandas(local_positions, schema)
     offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) \
         if offsets else F.create_map().cast("map<int,bigint>")
     position = (F.coalesce(F.element_at(offset_map, F.col("_pid")), F.lit(0)).cast("bigint") + F.col("_local"))
