@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A numeric text, after trimming surrounding white space: an optional sign,
-# digits with an optional decimal point (or a point followed by digits), and
-# an optional e/E exponent.  Nothing else counts: no thousands separators,
-# units, comparison signs, type suffixes (7.5d), hex floats or underscores.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Infinity is accepted as inf or infinity in any case, with an optional sign.
-INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)$"
-INFINITY_PATTERN_PORTABLE = r"^[+-]?([iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])$"
+# A numeric text: optional surrounding white space around an optional sign
+# and digits with an optional decimal point (or a point followed by digits)
+# and an optional e/E exponent, or inf/infinity in any case.  Nothing else
+# counts: no thousands separators, units, comparison signs, type suffixes
+# (7.5d), hex floats, underscores or NaN.  Group 1 is the number itself.
+NUMBER_PATTERN = (r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+                  r"|[+-]?(?i:inf|infinity))\s*$")
 
 # Texts that tabular readers conventionally treat as a missing value.  An
 # assay record whose structure is one of these is reported as having no
@@ -35,24 +34,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trimmed(c: Column | str) -> Column:
-    """The text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def parse_number(c: Column | str) -> Column:
     """Text -> double, or NULL when the text is not a plain number.
 
     ``' 7.5 '`` gives 7.5, ``'1e3'`` 1000 and ``'inf'`` infinity, while
     ``'>10'``, ``'7,5'``, ``'7.5d'``, ``'0x1p3'``, ``'1_0'``, ``'NaN'`` and
-    the empty string give NULL.  A bare ``try_cast`` is not used alone
-    because Spark's cast accepts type suffixes and hex floats.
+    the empty string give NULL.  One regular expression extracts the number
+    (the empty string when the text does not match), and ``try_cast`` turns
+    it into a double, so the text is scanned once even where the optimizer
+    repeats the expression inside a filter.
     """
-    t = trimmed(c)
-    negative = t.startswith("-")
-    infinity = F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
-    return (F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-             .when(t.rlike(INFINITY_PATTERN), infinity))
+    return F.regexp_extract(_col(c), NUMBER_PATTERN, 1).try_cast("double")
 
 
 def ic50_to_pic50(ic50_nm: Column | str) -> Column:

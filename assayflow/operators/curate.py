@@ -8,16 +8,17 @@ molecule's label is the exact median of its kept values (the mean of the
 middle two for an even count).
 
 Plan shape: the scan reads only the needed columns; parsing, the range
-filter and the (broadcast) lookup join are narrow; copies collapse in a
-partial-then-final aggregate on ``record_id``; the median is a partial-then-
-final aggregate on the canonical key.  The partial median ships a value ->
-count map per map task, so a molecule that holds a large share of all rows
-costs one small map per task, not its rows.
+filter and the (broadcast) lookup join are narrow; distinct records are
+counted per (molecule, value) in a hash aggregate that combines map-side,
+so copies count once and a molecule holding a large share of all rows
+shuffles one row per distinct value and map task, not its rows; a window
+over each molecule's distinct values then picks the middle order
+statistics.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions.numeric import ic50_to_pic50, is_missing_word, parse_number
@@ -57,31 +58,55 @@ def in_label_range(c: Column | str = "value", low: float = LABEL_LOW, high: floa
     return x.isNotNull() & ~F.isnan(x) & (x >= F.lit(low)) & (x <= F.lit(high))
 
 
-def kept_measurements(measurements: DataFrame, lookup: DataFrame, record_keys: tuple[str, ...] = ("record_id",),
-                      low: float = LABEL_LOW, high: float = LABEL_HIGH,
-                      extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per kept record: ``*record_keys, Smiles`` (canonical), ``scaffold``, ``value``.
+def resolved_values(measurements: DataFrame, lookup: DataFrame, record_keys: tuple[str, ...] = ("record_id",),
+                    low: float = LABEL_LOW, high: float = LABEL_HIGH) -> DataFrame:
+    """Rows that pass curation, copies included: ``*record_keys, Smiles`` (canonical), ``scaffold``, ``value``.
 
     ``measurements`` must carry ``Smiles``, the ``record_keys`` and a
-    ``value`` column (see :func:`activity`).  Copies of a record are
-    identical, so filtering before collapsing them gives the same result
-    while shuffling fewer rows.  ``extra`` columns are carried along (one
-    value per record).
+    ``value`` column (see :func:`activity`).  Everything here is narrow: the
+    range filter and a (broadcast when small) lookup join.
     """
     valid = measurements.filter(in_label_range("value", low, high))
-    resolved = resolve(valid.select(*record_keys, "Smiles", "value", *extra), lookup, how="inner")
-    per_record = (resolved.groupBy(*record_keys)
-                  .agg(F.any_value("canonical").alias("Smiles"),
-                       F.any_value("scaffold").alias("scaffold"),
-                       F.any_value("value").alias("value"),
-                       *[F.any_value(c).alias(c) for c in extra]))
-    return per_record
+    resolved = resolve(valid.select(*record_keys, "Smiles", "value"), lookup, how="inner")
+    return resolved.select(*record_keys, F.col("canonical").alias("Smiles"), "scaffold", "value")
+
+
+def kept_measurements(measurements: DataFrame, lookup: DataFrame, record_keys: tuple[str, ...] = ("record_id",),
+                      low: float = LABEL_LOW, high: float = LABEL_HIGH) -> DataFrame:
+    """One row per kept record: ``*record_keys, Smiles`` (canonical), ``scaffold``, ``value``.
 
+    Copies of a record are identical, so filtering before collapsing them
+    gives the same result while shuffling fewer rows.
+    """
+    rows = resolved_values(measurements, lookup, record_keys, low, high)
+    return (rows.groupBy(*record_keys)
+            .agg(F.any_value("Smiles").alias("Smiles"), F.any_value("scaffold").alias("scaffold"),
+                 F.any_value("value").alias("value")))
+
+
+def median_labels(rows: DataFrame, key: str = "Smiles", value: str = "value", label: str = "pIC50",
+                  record_keys: tuple[str, ...] = ("record_id",)) -> DataFrame:
+    """Exact median of the values of distinct records per key: ``key, label``.
+
+    The rows may hold copies of a record.  Records are counted per (key,
+    value) with ``count_distinct`` (a hash aggregate with map-side
+    combining), so copies count once and a key with many measurements costs
+    one row per distinct value.  A running count over each key's distinct
+    values, ordered, locates the two middle order statistics; their mean is
+    the median (the single middle value for an odd count).
+    """
+    counts = rows.groupBy(key, value).agg(F.count_distinct(*record_keys).alias("_c"))
+    ordered = Window.partitionBy(key).orderBy(value)
+    running = F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("_c").over(Window.partitionBy(key))
+    ranked = counts.select(key, value, "_c", running.alias("_hi"), total.alias("_n"))
+    middle = (F.col("_n") - 1) / 2
+    lower, upper = F.floor(middle), F.ceil(middle)
+    start = F.col("_hi") - F.col("_c")
 
-def median_labels(kept: DataFrame, key: str = "Smiles", value: str = "value",
-                  label: str = "pIC50") -> DataFrame:
-    """Exact median of the kept values per key: ``key, label``."""
-    return kept.groupBy(key).agg(F.median(value).alias(label))
+    def at(rank):
+        return F.max(F.when((start <= rank) & (rank < F.col("_hi")), F.col(value)))
+    return ranked.groupBy(key).agg(((at(lower) + at(upper)) / 2).alias(label))
 
 
 def curate(measurements: DataFrame, lookup: DataFrame, low: float = LABEL_LOW,
@@ -92,7 +117,7 @@ def curate(measurements: DataFrame, lookup: DataFrame, low: float = LABEL_LOW,
     unordered; sort at the sink.
     """
     with_value = activity(measurements)
-    return median_labels(kept_measurements(with_value, lookup, low=low, high=high))
+    return median_labels(resolved_values(with_value, lookup, low=low, high=high))
 
 
 REJECT_REASONS = ("missing_structure", "missing_value", "unresolved_structure", "out_of_range")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.numeric import ic50_to_pic50, parse_number
 from assayflow.operators.curate import (activity, curate, kept_measurements, median_labels,
-                                        rejection_reason)
+                                        rejection_reason, resolved_values)
 from assayflow.operators.structures import clean_lookup, lookup_conflicts, resolve, unresolved_texts
 from assayflow.sources.tables import read_table, require_columns
 
@@ -57,18 +57,18 @@ def curated_ic50_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate(m, load_lookup(spark, tables_dir))
 
 
-def combined_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept records of both exports, keyed by ``source_table, record_id``."""
+def combined_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passing rows of both exports (copies included), keyed by ``source_table, record_id``."""
     log = log_measurements(spark, tables_dir).withColumn("source_table", F.lit("potency_log"))
     nm = nm_measurements(spark, tables_dir).withColumn("source_table", F.lit("potency_nm"))
     cols = ["source_table", "record_id", "Smiles", "value"]
     both = log.select(*cols).unionByName(nm.select(*cols))
-    return kept_measurements(both, load_lookup(spark, tables_dir), record_keys=("source_table", "record_id"))
+    return resolved_values(both, load_lookup(spark, tables_dir), record_keys=("source_table", "record_id"))
 
 
 def curated_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One median label per molecule over the kept values of both exports."""
-    return median_labels(combined_kept(spark, tables_dir))
+    return median_labels(combined_values(spark, tables_dir), record_keys=("source_table", "record_id"))
 
 
 def curated_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -84,8 +84,9 @@ def curated_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAUL
 def curation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row audit: rows read, records, kept measurements, molecules, families, label sum."""
     raw = read_table(spark, tables_dir, "potency_log", ["record_id", "Smiles", "pIC50"])
-    kept = kept_measurements(activity(raw, "pIC50"), load_lookup(spark, tables_dir))
-    labels = median_labels(kept)
+    rows = resolved_values(activity(raw, "pIC50"), load_lookup(spark, tables_dir))
+    kept = rows.groupBy("record_id").agg(F.any_value("scaffold").alias("scaffold"))
+    labels = median_labels(rows)
     parts = [
         raw.agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_rows").alias("k"), F.col("v").cast("double")),
         raw.agg(F.count_distinct("record_id").alias("v")).select(F.lit("n_records").alias("k"), F.col("v").cast("double")),

@@ -15,9 +15,10 @@ from assayflow.operators.epochs import best_entries, snapped_epoch
 
 
 def test_parse_number_accepts_plain_numbers(spark):
-    df = spark.createDataFrame([(" 7.5 ",), ("1e3",), ("inf",), ("-Infinity",), ("+6",), (".5",), ("7.",)], "t string")
+    df = spark.createDataFrame([(" 7.5 ",), ("1e3",), ("inf",), ("-Infinity",), ("+6",), (".5",), ("7.",), ("+INF",)],
+                               "t string")
     got = [r[0] for r in df.select(parse_number("t")).collect()]
-    assert got == [7.5, 1000.0, math.inf, -math.inf, 6.0, 0.5, 7.0]
+    assert got == [7.5, 1000.0, math.inf, -math.inf, 6.0, 0.5, 7.0, math.inf]
 
 
 @pytest.mark.parametrize("text", [">10", "1,000", "7,5", "7.5d", "7f", "0x1p3", "1_0", "NaN", "", "~7.2",
