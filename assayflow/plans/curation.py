@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from assayflow.functions.numeric import ic50_to_pic50, parse_number
 from assayflow.operators.curate import (activity, curate, kept_measurements, median_labels,
                                         rejection_reason, resolved_values)
+from assayflow.operators.joins import broadcast_if_small
 from assayflow.operators.structures import clean_lookup, lookup_conflicts, resolve, unresolved_texts
 from assayflow.sources.tables import read_table, require_columns
 
@@ -115,6 +116,27 @@ def measurement_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.stddev_pop("value").alias("sd_pIC50")))
 
 
+def assay_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per assay: kept measurements and their mean and mean absolute deviation from the curated label.
+
+    An assay whose values sit consistently above or below the consensus
+    median of the same molecules is biased; such assays are candidates for
+    exclusion or recalibration before training.  The label table (one row
+    per molecule) is joined to the kept measurements, broadcast when small.
+    """
+    raw = read_table(spark, tables_dir, "potency_log", ["record_id", "Smiles", "pIC50", "assay_id"])
+    rows = resolved_values(activity(raw, "pIC50"), load_lookup(spark, tables_dir),
+                           record_keys=("record_id", "assay_id"))
+    labels = median_labels(rows, record_keys=("record_id", "assay_id")).withColumnRenamed("pIC50", "_label")
+    kept = rows.groupBy("record_id", "assay_id").agg(F.any_value("Smiles").alias("Smiles"),
+                                                      F.any_value("value").alias("value"))
+    dev = F.col("value") - F.col("_label")
+    return (kept.join(broadcast_if_small(labels), "Smiles")
+            .groupBy("assay_id")
+            .agg(F.count(F.lit(1)).alias("n_kept"), F.count_distinct("Smiles").alias("n_molecules"),
+                 F.avg(dev).alias("mean_deviation"), F.avg(F.abs(dev)).alias("mean_abs_deviation")))
+
+
 def unit_source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Molecules curated from both exports, with both labels and their difference."""
     log = curated_labels(spark, tables_dir).withColumnRenamed("pIC50", "pIC50_log")
@@ -308,6 +330,16 @@ MEASUREMENT_SPREAD_SQL = (f"WITH {LOOKUP_CTE}, kept AS ({_sql_kept('potency_log'
                           "max(value) AS max_pIC50, median(value) AS median_pIC50, "
                           "stddev_pop(value) AS sd_pIC50 FROM kept GROUP BY canonical")
 
+ASSAY_BIAS_SQL = (f"WITH {LOOKUP_CTE}, r AS (SELECT record_id, any_value(Smiles) AS Smiles, "
+                  f"any_value(assay_id) AS assay_id, any_value({_sql_number('pIC50')}) AS value "
+                  "FROM potency_log GROUP BY record_id), "
+                  "k AS (SELECT r.assay_id, l.canonical, r.value FROM r JOIN lk l ON r.Smiles = l.raw "
+                  "WHERE r.value >= 6 AND r.value <= 10), "
+                  "m AS (SELECT canonical, median(value) AS label FROM k GROUP BY canonical) "
+                  "SELECT assay_id, count(*) AS n_kept, count(DISTINCT k.canonical) AS n_molecules, "
+                  "avg(value - label) AS mean_deviation, avg(abs(value - label)) AS mean_abs_deviation "
+                  "FROM k JOIN m ON m.canonical = k.canonical GROUP BY assay_id")
+
 UNIT_SOURCE_AGREEMENT_SQL = (f"WITH {LOOKUP_CTE}, a AS (SELECT canonical AS Smiles, median(value) AS v "
                              f"FROM ({_sql_kept('potency_log', 'pIC50')}) GROUP BY canonical), "
                              f"b AS (SELECT canonical AS Smiles, median(value) AS v "
