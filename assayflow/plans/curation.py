@@ -88,23 +88,19 @@ def curation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = resolved_values(activity(raw, "pIC50"), load_lookup(spark, tables_dir))
     kept = rows.groupBy("record_id").agg(F.any_value("scaffold").alias("scaffold"))
     labels = median_labels(rows)
-    parts = [
-        raw.agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_rows").alias("k"), F.col("v").cast("double")),
-        raw.agg(F.count_distinct("record_id").alias("v")).select(F.lit("n_records").alias("k"), F.col("v").cast("double")),
-        kept.agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_kept").alias("k"), F.col("v").cast("double")),
-        kept.agg(F.count_distinct("scaffold").alias("v")).select(F.lit("n_families").alias("k"), F.col("v").cast("double")),
-        labels.agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_molecules").alias("k"), F.col("v").cast("double")),
-        labels.agg(F.sum("pIC50").alias("v")).select(F.lit("label_sum").alias("k"), F.col("v")),
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-
-    def pick(name: str, cast: str) -> F.Column:
-        return F.max(F.when(F.col("k") == name, F.col("v"))).cast(cast).alias(name)
-    return long.agg(pick("n_rows", "bigint"), pick("n_records", "bigint"), pick("n_kept", "bigint"),
-                    pick("n_molecules", "bigint"), pick("n_families", "bigint"),
-                    F.coalesce(pick("label_sum", "double"), F.lit(0.0)).alias("label_sum"))
+    # Three one-row aggregates (raw rows, kept records, labels), stacked and
+    # folded into one row; each branch is a partial aggregate per task.
+    null = F.lit(None).cast("double")
+    names = ["n_rows", "n_records", "n_kept", "n_families", "n_molecules", "label_sum"]
+
+    def row(**values):
+        return [values.get(n, null).cast("double").alias(n) for n in names]
+    parts = (raw.agg(*row(n_rows=F.count(F.lit(1)), n_records=F.count_distinct("record_id")))
+             .unionByName(kept.agg(*row(n_kept=F.count(F.lit(1)), n_families=F.count_distinct("scaffold"))))
+             .unionByName(labels.agg(*row(n_molecules=F.count(F.lit(1)), label_sum=F.sum("pIC50")))))
+    counts = [F.max(n).cast("bigint").alias(n) for n in names[:5]]
+    return parts.agg(*counts, F.coalesce(F.max("label_sum"), F.lit(0.0)).alias("label_sum")).select(
+        "n_rows", "n_records", "n_kept", "n_molecules", "n_families", "label_sum")
 
 
 def measurement_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
