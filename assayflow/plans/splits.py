@@ -26,13 +26,19 @@ def curated_with_scaffold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact equal-frequency label bins of the curated molecules."""
-    return label_bins(curated_labels(spark, tables_dir), "pIC50").select("Smiles", "pIC50", "bin")
+    """Exact equal-frequency label bins of the curated molecules.
+
+    The edges need a pass over all labels before any bin is known, so the
+    curated table is checkpointed once and read by both passes.
+    """
+    curated = curated_labels(spark, tables_dir).checkpoint()
+    return label_bins(curated, "pIC50").select("Smiles", "pIC50", "bin")
 
 
 def approx_quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label bins from approximate quantile edges (rank error 1e-4 n)."""
-    return approx_bins(curated_labels(spark, tables_dir), "pIC50").select("Smiles", "pIC50", "bin")
+    curated = curated_labels(spark, tables_dir).checkpoint()
+    return approx_bins(curated, "pIC50").select("Smiles", "pIC50", "bin")
 
 
 def attach_scaffold(spark: SparkSession, tables_dir: str) -> DataFrame:

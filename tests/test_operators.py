@@ -133,3 +133,16 @@ def test_merge_is_idempotent(spark, sf001):
     after = curation.curated_labels(spark, sf001)
     as_set = lambda df: {(r.Smiles, round(r.pIC50, 9)) for r in df.collect()}
     assert as_set(once) == as_set(after) == as_set(twice)
+
+
+def test_large_vocabulary_join_path_matches_inline(spark, monkeypatch):
+    from assayflow.operators import encode as enc
+    df = spark.createDataFrame([(1, "ClCc1cc[nH]c1"), (2, "CO"), (3, ""), (4, None)], "k long, s string")
+    vocab = enc.build_vocabulary(df.filter(F.col("k") < 3), smiles="s")
+    inline = {r.k: (r.input_ids, r.attention_mask) for r in
+              enc.encode_with_vocabulary(df, vocab, smiles="s", max_len=8, key="k").collect()}
+    monkeypatch.setattr(enc, "MAX_INLINE_VOCABULARY", 2)
+    joined = {r.k: (r.input_ids, r.attention_mask) for r in
+              enc.encode_with_vocabulary(df, vocab, smiles="s", max_len=8, key="k").collect()}
+    assert inline == joined
+    assert inline[3] == ([0, 2, 1, 1, 1, 1, 1, 1], [1, 1, 0, 0, 0, 0, 0, 0]) and inline[4] == (None, None)
