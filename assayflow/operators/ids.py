@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assayflow.session import checkpointed
+
 
 def with_positions(df: DataFrame, order_col: str, name: str = "position",
                    partitions: int | None = None) -> DataFrame:
@@ -26,7 +28,7 @@ def with_positions(df: DataFrame, order_col: str, name: str = "position",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
               .withColumn("_pid", F.spark_partition_id()))
-    ranged = ranged.checkpoint()
+    ranged = checkpointed(ranged)
     counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, acc = {}, 0
     for pid in sorted(counts):

@@ -17,6 +17,7 @@ from assayflow.operators.folds import (DEFAULT_FOLDS, DEFAULT_SEED, assign_folds
 from assayflow.operators.joins import broadcast_if_small
 from assayflow.operators.structures import scaffold_of
 from assayflow.plans.curation import CURATED_LABELS_SQL, curated_labels, load_lookup
+from assayflow.session import checkpointed
 from assayflow.sources.tables import read_table
 
 
@@ -31,13 +32,13 @@ def quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edges need a pass over all labels before any bin is known, so the
     curated table is checkpointed once and read by both passes.
     """
-    curated = curated_labels(spark, tables_dir).checkpoint()
+    curated = checkpointed(curated_labels(spark, tables_dir))
     return label_bins(curated, "pIC50").select("Smiles", "pIC50", "bin")
 
 
 def approx_quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label bins from approximate quantile edges (rank error 1e-4 n)."""
-    curated = curated_labels(spark, tables_dir).checkpoint()
+    curated = checkpointed(curated_labels(spark, tables_dir))
     return approx_bins(curated, "pIC50").select("Smiles", "pIC50", "bin")
 
 
@@ -72,7 +73,7 @@ def binned_molecules(spark: SparkSession, tables_dir: str) -> DataFrame:
     lets them read it instead of redoing the curation, and cuts the lineage
     so a lost executor does not replay the scan.
     """
-    curated = curated_with_scaffold(spark, tables_dir).checkpoint()
+    curated = checkpointed(curated_with_scaffold(spark, tables_dir))
     return label_bins(curated, "pIC50")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects.  AQE re-plans joins and shuffle sizes at run
 # time (broadcast when a side turns out small, split skewed partitions,
@@ -61,3 +61,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for intermediate tables."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's checkpoint folder (set up when missing).
+
+    Used where a job reads the same intermediate table in several passes: the
+    table is computed once, and the lineage is cut so a lost executor does not
+    replay the upstream scans.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
