@@ -10,6 +10,7 @@ read the manifests that scoring starts from.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def write_manifests(manifest_rows: DataFrame, root: str, output_roots: DataFrame
     Manifests are small (one header and at most ten folds per run), so the
     driver streams the rows with ``toLocalIterator`` and writes each file
     through the Hadoop file system API, which works for any store Spark can
-    write to.
+    write to.  An existing manifest is never replaced: the write fails.
     """
     spark = manifest_rows.sparkSession
     rows = manifest_rows
@@ -133,7 +134,7 @@ def write_manifests(manifest_rows: DataFrame, root: str, output_roots: DataFrame
         path = root.rstrip("/") + "/" + row["output_root"].strip("/") + "/manifest.json"
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(conf)
-        out = fs.create(hpath, True)
+        out = fs.create(hpath, False)
         try:
             out.write(bytearray(json.dumps(doc, indent=2).encode("utf-8")))
         finally:
@@ -162,7 +163,7 @@ def read_manifests(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 def manifest_round_trip(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write every run's manifest, then read them back as one row per run and fold."""
     runs = read_table(spark, tables_dir, "training_runs", ["run_id", "output_root"])
-    target = root or scratch_dir(spark, "manifests")
+    target = root or scratch_dir(spark, f"manifests-{uuid.uuid4().hex[:12]}")
     paths = write_manifests(manifests(spark, tables_dir), target, runs)
     if not paths:
         raise ValueError("no run has evaluation entries, so there is no manifest to read")
@@ -223,7 +224,7 @@ def write_oof(oof: DataFrame, path: str) -> None:
     A global sort by (run, Smiles) spreads each run over range partitions, so
     no run has to fit in one task; part files are in Smiles order by name.
     """
-    (oof.orderBy("run_id", "Smiles").write.mode("overwrite").partitionBy("run_id")
+    (oof.orderBy("run_id", "Smiles").write.mode("errorifexists").partitionBy("run_id")
      .option("header", True).csv(path))
 
 

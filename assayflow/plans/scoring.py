@@ -77,7 +77,8 @@ def write_submissions(subs: DataFrame, runs: DataFrame, root: str) -> DataFrame:
     The file lands at ``root + output_root + '/' + name`` where the name is
     the run's ``submission_name``, else ``submission.csv``.  Spark writes a
     folder of that name whose part files, in name order, follow ``row_id``.
-    Returns one row per run with its target path.
+    Returns one row per run with its target path.  Existing files are never
+    replaced: the write fails instead.
     """
     target = runs.select("run_id", F.concat(F.lit(root.rstrip("/")), F.col("output_root"), F.lit("/"),
                                             F.coalesce("submission_name", F.lit("submission.csv"))).alias("path"))
@@ -85,7 +86,7 @@ def write_submissions(subs: DataFrame, runs: DataFrame, root: str) -> DataFrame:
              target.join(subs.select("run_id").distinct(), "run_id").collect()]
     for run_id, path in paths:
         (subs.filter(F.col("run_id") == run_id).orderBy("row_id").select("ID", "ASK1_IC50_nM")
-         .write.mode("overwrite").option("header", True).csv(path))
+         .write.mode("errorifexists").option("header", True).csv(path))
     return subs.sparkSession.createDataFrame(paths, "run_id bigint, path string")
 
 

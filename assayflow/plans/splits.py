@@ -92,8 +92,8 @@ def family_folds(spark: SparkSession, tables_dir: str, k: int = DEFAULT_FOLDS,
 
 
 def write_split(split: DataFrame, path: str) -> None:
-    """Store the split table partitioned by fold, so a fold's rows are read alone."""
-    split.write.mode("overwrite").partitionBy("fold").parquet(path)
+    """Store the split table partitioned by fold, so a fold's rows are read alone; fails if ``path`` exists."""
+    split.write.mode("errorifexists").partitionBy("fold").parquet(path)
 
 
 # ---------------------------------------------------------------- audits of recorded runs

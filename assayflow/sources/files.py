@@ -12,15 +12,25 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace one small text file."""
+    """Create one small text file; fails if the file exists."""
     fs, hpath = _fs_path(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of one small text file."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))

@@ -7,15 +7,17 @@ moments) lives in Spark's state store under the checkpoint, so a restart
 with the same checkpoint neither loses nor double-counts input.
 
 Keyed results are kept as an *upsert log*: each micro-batch writes the keys
-it changed to ``<target>/_batch=<id>`` (overwriting that folder, so a batch
-replayed after a failure writes the same files again), and
-:func:`read_upsert_log` returns the latest value per key.  Append-only
+it changed to a fresh ``<target>/_batch=<id>/_attempt=<uuid>`` folder, and
+:func:`read_upsert_log` returns the latest value per key.  A batch replayed
+after a failure is recomputed from the same input and state, so a second
+committed attempt holds the same values and nothing is ever deleted.  Append-only
 results (quarantine, completed submission rows) use the file sink, whose
 own log makes them exactly-once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,7 @@ from assayflow.operators.structures import resolve
 # watermark is this far past it.
 DEDUPE_DELAY = "1 hour"
 BATCH_COL = "_batch"
+ATTEMPT_COL = "_attempt"
 
 
 def _start(df: DataFrame, checkpoint: str, once: bool, mode: str, sink) -> StreamingQuery:
@@ -44,14 +47,15 @@ def _start(df: DataFrame, checkpoint: str, once: bool, mode: str, sink) -> Strea
 def _upsert_sink(target: str, finish=None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = finish(batch) if finish else batch
-        rows.write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        rows.write.mode("errorifexists").parquet(f"{target}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
     return lambda writer: writer.foreachBatch(write_batch)
 
 
 def read_upsert_log(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
     """Latest value per key of an upsert log (the row of the highest batch id)."""
     log = spark.read.parquet(target)
-    values = [c for c in log.columns if c not in set(keys) | {BATCH_COL}]
+    values = [c for c in log.columns if c not in set(keys) | {BATCH_COL, ATTEMPT_COL}]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
