@@ -142,18 +142,19 @@ def document_key() -> Column:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every document with ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
+    """Every document in a struct ``row`` with ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
     A document counts as contaminated when at least a twentieth of its words
     lie inside benchmark windows.  Null and empty texts have no words and are
     clean; without benchmark items all documents are clean.
     """
-    hits = counted_small(phrase_hits(docs, benchmark, window))
+    hits = counted_small(phrase_hits(docs.select("doc_id", "text"), benchmark, window))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), document_key().alias("doc"),
+                        F.size(words(docs["text"])).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    counted = docs.withColumn("doc", document_key()).join(hits, "doc", "left").select(
-        *[docs[c] for c in docs.columns], F.size(words(docs["text"])).cast("long").alias("n_words"),
-        n_hit.alias("n_hit"), F.coalesce("item_ids", F.array().cast(hits.schema["item_ids"].dataType)).alias("item_ids"))
-    return counted.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
+    return keyed.join(hits, "doc", "left").select(
+        "row", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", F.array().cast(hits.schema["item_ids"].dataType)).alias("item_ids"),
+        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,13 +162,10 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     found = contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     ids = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
-    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), "contaminated")
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones, with the same columns."""
-    hits = phrase_hits(docs, benchmark).select("doc", "n_hit")
-    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), document_key().alias("doc"), F.col("text").alias("said"))
-    bad = (F.col("n_hit").isNotNull()) & (20 * F.col("n_hit") >= F.size(words(F.col("said"))))
-    return keyed.join(counted_small(hits), "doc", "left").where(~bad).select("row.*")
+    return contamination(docs, benchmark).where("NOT contaminated").select("row.*")

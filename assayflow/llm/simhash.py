@@ -73,7 +73,10 @@ def segment_searches(max_bits: int, segments: int) -> list[tuple[int, int, int]]
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
-    """Pairs ``a, b`` of different fingerprints within ``max_bits``, from a table of distinct ``fingerprint``."""
+    """Pairs ``a, b`` of different fingerprints within ``max_bits``, from a table of distinct ``fingerprint``.
+
+    Takes 2 to 8 ``segments``: fewer make larger balls, more make fuller tables.
+    """
     tables, probes = [], []
     for number, (first, width, radius) in enumerate(segment_searches(max_bits, segments)):
         value = F.shiftrightunsigned("fingerprint", first).bitwiseAND((1 << width) - 1)
