@@ -31,13 +31,14 @@ END_ID = 2
 BLOCK_TOKENS = 1 << 18
 
 # Pieces of text whose token ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 1_500_000
 TEXTS_AT_ONCE = 256
 
 BLOCKS = ("part int, block int, part_start long, doc_ids array<long>, lengths array<long>, n_tokens long, "
           "words binary, states binary, offsets array<long>, crc32 long")
 
-_PUNCTUATED = re.compile(rb"(.*[0-9a-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
+# Where a piece can be cut: before punctuation that follows a letter or digit.
+_PUNCTUATION = re.compile(rb"(?<=[0-9a-z])[!-&(-/:-@\[-`{-~]")
 
 
 def packing(vocabulary: int) -> str:
@@ -64,19 +65,20 @@ class PieceTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.packing).tobytes() for e in found]
 
-    def _learn(self, pieces: set[bytes]) -> None:
-        cut = {p: m.groups() for p in pieces if (m := _PUNCTUATED.fullmatch(p))}
-        new = list({x for p in pieces for x in cut.get(p, (p,))} - self.known.keys())
-        self.known.update(zip(new, self._ids([p.decode() for p in new])))
-        self.known.update((p, self.known[a] + self.known[b]) for p, (a, b) in cut.items())
+    def _learn(self, pieces: list[bytes]) -> None:
+        plain = [p for p in pieces if p.isalpha()]  # lower-case ASCII, which the tokenizer's model takes as it is
+        other = [p for p in pieces if not p.isalpha()]
+        model = self.tokenizer.model
+        self.known.update((p, np.array([t.id for t in model.tokenize(p.decode())], self.packing).tobytes()) for p in plain)
+        self.known.update(zip(other, self._ids([p.decode() for p in other])))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        cut = [None if "<|" in t else t.encode().lower().split() for t in texts]
+        cut = [None if "<|" in t else _PUNCTUATION.sub(rb" \g<0>", t.encode().lower()).split() for t in texts]
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
         if new := {p for pieces in cut if pieces for p in pieces} - self.known.keys():
-            self._learn(new)
+            self._learn(list(new))
         return [self._ids([t])[0] if pieces is None else b"".join(map(self.known.__getitem__, pieces))
                 for t, pieces in zip(texts, cut)]
 
@@ -108,11 +110,10 @@ def token_counts(ids: DataFrame, packed_as: str) -> pd.DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for packed in batch["ids"]:
-                seen = np.bincount(np.frombuffer(packed, packed_as))
-                if len(seen) > len(total):
-                    total = np.pad(total, (0, len(seen) - len(total)))
-                total[:len(seen)] += seen
+            seen = np.bincount(np.frombuffer(b"".join(batch["ids"]), packed_as))
+            if len(seen) > len(total):
+                total = np.pad(total, (0, len(seen) - len(total)))
+            total[:len(seen)] += seen
         used = np.flatnonzero(total)
         yield pd.DataFrame({"token": used, "n": total[used]})
 
