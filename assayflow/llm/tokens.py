@@ -10,7 +10,7 @@ the token ids.  Each block decodes on its own.
 from __future__ import annotations
 
 import os
-import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,14 +31,12 @@ END_ID = 2
 BLOCK_TOKENS = 1 << 18
 
 # Pieces of text whose token ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_500_000
-TEXTS_AT_ONCE = 256
+REMEMBERED_PIECES = 1_250_000
 
 BLOCKS = ("part int, block int, part_start long, doc_ids array<long>, lengths array<long>, n_tokens long, "
           "words binary, states binary, offsets array<long>, crc32 long")
 
-# Where a piece can be cut: before punctuation that follows a letter or digit.
-_PUNCTUATION = re.compile(rb"(?<=[0-9a-z])[!-&(-/:-@\[-`{-~]")
+_PUNCTUATION = string.punctuation.replace("'", "").encode()
 
 
 def packing(vocabulary: int) -> str:
@@ -46,8 +44,8 @@ def packing(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
-class PieceTokenizer:
-    """Token ids of texts, remembered by white-space-separated piece.
+class PieceTokenizer(dict):
+    """Packed token ids of pieces of text between white space, worked out when first asked for.
 
     For tokenizers that drop white space and never join what it separates, that
     ignore case, and that always cut between a letter or digit and following
@@ -56,31 +54,32 @@ class PieceTokenizer:
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.packing = packing(self.tokenizer.get_vocab_size())
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.packing).tobytes() for e in found]
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        plain = [p for p in pieces if p.isalpha()]  # lower-case ASCII, which the tokenizer's model takes as it is
-        other = [p for p in pieces if not p.isalpha()]
-        model = self.tokenizer.model
-        self.known.update((p, np.array([t.id for t in model.tokenize(p.decode())], self.packing).tobytes()) for p in plain)
-        self.known.update(zip(other, self._ids([p.decode() for p in other])))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text."""
-        cut = [None if "<|" in t else _PUNCTUATION.sub(rb" \g<0>", t.encode().lower()).split() for t in texts]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        if new := {p for pieces in cut if pieces for p in pieces} - self.known.keys():
-            self._learn(list(new))
-        return [self._ids([t])[0] if pieces is None else b"".join(map(self.known.__getitem__, pieces))
-                for t, pieces in zip(texts, cut)]
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.packing).tobytes()
+
+    def __missing__(self, piece: bytes) -> bytes:
+        word = piece.rstrip(_PUNCTUATION)
+        if piece.isalpha():  # lower-case ASCII, which the model takes as it is
+            ids = np.array([t.id for t in self.model.tokenize(piece.decode())], self.packing).tobytes()
+        elif word != piece and word[-1:].isalnum():
+            ids = self[word] + self[piece[len(word):]]
+        else:
+            ids = self.whole(piece.decode())
+        self[piece] = ids
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        if "<|" in text:
+            return self.whole(text)
+        if len(self) > REMEMBERED_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.encode().lower().split()))
 
 
 @lru_cache(maxsize=1)
@@ -94,11 +93,10 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
 
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = piece_tokenizer(tokenizer_path)
-        end = np.array(end_id, encode.packing).tobytes()
+        pieces = piece_tokenizer(tokenizer_path)
+        end = np.array(end_id, pieces.packing).tobytes()
         for texts in batches:
-            few = (texts.iloc[i:i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE))
-            yield pd.Series([ids + end for part in few for ids in encode([t or "" for t in part])], dtype=object)
+            yield pd.Series([pieces.ids(t or "") + end for t in texts], dtype=object)
 
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return checkpointed(in_order.select("doc_id", packed("text").alias("ids")))
