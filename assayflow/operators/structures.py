@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.operators.joins import broadcast_if_small
 
 # Family assigned to a molecule that has no lookup entry for its canonical
 # spelling, so that such molecules still form a group of their own.
@@ -49,10 +48,13 @@ def clean_lookup(lookup: DataFrame, validate: bool = True) -> DataFrame:
         return agg.select("raw", "canonical", "scaffold")
     conflict = ((F.col("canonical") != F.col("_canonical_hi"))
                 | (F.col("scaffold") != F.col("_scaffold_hi")))
-    guarded = F.when(conflict, F.raise_error(F.concat(
-        F.lit("structure lookup maps one spelling to several molecules or families: "),
-        F.col("raw")))).otherwise(F.col("canonical"))
-    return agg.select("raw", guarded.cast("string").alias("canonical"), "scaffold")
+
+    def guarded(name: str):
+        # Both columns carry the check, as a job may read only one of them.
+        failure = F.raise_error(F.concat(
+            F.lit("structure lookup maps one spelling to several molecules or families: "), F.col("raw")))
+        return F.when(conflict, failure).otherwise(F.col(name)).cast("string").alias(name)
+    return agg.select("raw", guarded("canonical"), guarded("scaffold"))
 
 
 def resolve(df: DataFrame, lookup: DataFrame, smiles_col: str = "Smiles",
@@ -61,12 +63,12 @@ def resolve(df: DataFrame, lookup: DataFrame, smiles_col: str = "Smiles",
 
     Matching is exact: case, spaces and invisible characters count.  ``how``
     is ``'inner'`` to drop unresolved rows or ``'left'`` to keep them with
-    NULLs.  ``lookup`` must already be clean (see :func:`clean_lookup`).  The
-    lookup side is broadcast when its estimated size is small; otherwise the
-    join shuffles and adaptive execution splits hot spellings.
+    NULLs.  ``lookup`` must already be clean (see :func:`clean_lookup`).
+    Spark broadcasts a small lookup; otherwise the join shuffles and adaptive
+    execution splits hot spellings.
     """
     cols = ["raw", "canonical"] + (["scaffold"] if keep_scaffold else [])
-    small = broadcast_if_small(lookup.select(*cols))
+    small = lookup.select(*cols)
     joined = df.join(small, df[smiles_col] == small["raw"], how)
     return joined.drop("raw")
 
@@ -77,8 +79,8 @@ def scaffold_of(canonical_keys: DataFrame, lookup: DataFrame, key: str = "Smiles
     The empty scaffold of a ring-free molecule is kept as the empty string;
     it is a family of its own, never NULL and never ``'NONE'``.
     """
-    fam = broadcast_if_small(lookup.select(F.col("raw").alias("_fam_raw"),
-                                           F.col("scaffold").alias("_fam_scaffold")))
+    fam = lookup.select(F.col("raw").alias("_fam_raw"),
+                                           F.col("scaffold").alias("_fam_scaffold"))
     joined = canonical_keys.join(fam, canonical_keys[key] == fam["_fam_raw"], "left")
     return (joined.withColumn("scaffold", F.coalesce(F.col("_fam_scaffold"), F.lit(NO_SCAFFOLD)))
             .drop("_fam_raw", "_fam_scaffold"))
@@ -93,6 +95,6 @@ def unresolved_texts(texts: DataFrame, lookup: DataFrame, col: str = "Smiles") -
     """
     counts = (texts.filter(F.col(col).isNotNull())
               .groupBy(F.col(col).alias("raw")).agg(F.count(F.lit(1)).alias("n_rows")))
-    known = broadcast_if_small(lookup.select(F.col("raw").alias("_known")).distinct())
+    known = lookup.select(F.col("raw").alias("_known")).distinct()
     return counts.join(known, counts["raw"] == known["_known"], "left_anti")
 

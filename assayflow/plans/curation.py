@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from assayflow.functions.numeric import ic50_to_pic50, parse_number
 from assayflow.operators.curate import (activity, curate, kept_measurements, median_labels,
                                         rejection_reason, resolved_values)
-from assayflow.operators.joins import broadcast_if_small
 from assayflow.operators.structures import clean_lookup, lookup_conflicts, resolve, unresolved_texts
 from assayflow.sources.tables import read_table, require_columns
 
@@ -52,6 +51,16 @@ def curated_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate(m, load_lookup(spark, tables_dir))
 
 
+def write_curated(labels: DataFrame, path: str) -> None:
+    """Store a curated table (``Smiles, pIC50``) sorted by ``Smiles``; fails if ``path`` exists."""
+    labels.orderBy("Smiles").write.mode("errorifexists").parquet(path)
+
+
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Store rejected records in a folder per reason; fails if ``path`` exists."""
+    rejected.write.mode("errorifexists").partitionBy("reason").parquet(path)
+
+
 def curated_ic50_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One median pIC50 label per canonical molecule of the nanomolar export."""
     m = read_table(spark, tables_dir, "potency_nm", ["record_id", "Smiles", "ic50_nM"])
@@ -127,7 +136,7 @@ def assay_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = rows.groupBy("record_id", "assay_id").agg(F.any_value("Smiles").alias("Smiles"),
                                                       F.any_value("value").alias("value"))
     dev = F.col("value") - F.col("_label")
-    return (kept.join(broadcast_if_small(labels), "Smiles")
+    return (kept.join(labels, "Smiles")
             .groupBy("assay_id")
             .agg(F.count(F.lit(1)).alias("n_kept"), F.count_distinct("Smiles").alias("n_molecules"),
                  F.avg(dev).alias("mean_deviation"), F.avg(F.abs(dev)).alias("mean_abs_deviation")))

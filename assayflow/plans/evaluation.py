@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,8 +20,7 @@ from assayflow.functions.metrics import metric_columns, metric_partials
 from assayflow.functions.tokens import token_count
 from assayflow.operators.epochs import best_entries, evaluation_entries, snapped_epoch
 from assayflow.operators.folds import fold_roles
-from assayflow.operators.joins import broadcast_if_small
-from assayflow.plans.splits import rank_desc, run_molecules
+from assayflow.plans.splits import run_molecules
 from assayflow.session import scratch_dir
 from assayflow.sources.tables import read_table
 
@@ -53,7 +52,7 @@ def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs ranked by the mean of their folds' best scores (1 = best)."""
     runs = read_table(spark, tables_dir, "training_runs", ["run_id", "model_name", "n_folds"])
     best = best_entries(evaluation_entries(read_log(spark, tables_dir)))
-    per_run = (best.join(broadcast_if_small(runs.select("run_id", "n_folds")), "run_id")
+    per_run = (best.join(runs.select("run_id", "n_folds"), "run_id")
                .filter((F.col("fold") >= 1) & (F.col("fold") <= F.col("n_folds")))
                .groupBy("run_id")
                .agg(F.avg("best_score").alias("mean_best_score"), F.min("best_score").alias("min_best_score"),
@@ -61,8 +60,8 @@ def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     board = runs.join(per_run, "run_id", "left")
     board = board.withColumn("n_failed_folds",
                              (F.col("n_folds") - F.coalesce(F.col("_n_ok"), F.lit(0))).cast("int"))
-    ranks = rank_desc(board, "mean_best_score", "rank")
-    return (board.join(ranks, "mean_best_score", "left")
+    by_score = Window.orderBy(F.desc_nulls_last("mean_best_score"))  # over one row per run
+    return (board.withColumn("rank", F.when(F.col("mean_best_score").isNotNull(), F.rank().over(by_score)))
             .select("run_id", "model_name", "n_folds", "mean_best_score", "min_best_score",
                     "n_failed_folds", "rank"))
 
@@ -89,8 +88,9 @@ def manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One manifest row per run with log entries: header plus one struct per fold."""
     runs = read_table(spark, tables_dir, "training_runs",
                       ["run_id", "created_at", "model_name", "max_len", "n_folds", "output_root"])
-    best = best_entries(evaluation_entries(read_log(spark, tables_dir)))
-    with_root = best.join(broadcast_if_small(runs.select("run_id", "output_root")), "run_id")
+    log = read_log(spark, tables_dir)
+    best = best_entries(evaluation_entries(log))
+    with_root = best.join(runs.select("run_id", "output_root"), "run_id")
     checkpoint = F.concat(F.col("output_root"), F.lit("/fold"), F.col("fold").cast("string"),
                           F.lit("/checkpoint-"), F.col("best_step").cast("string"))
     entry = F.struct(F.col("fold").cast("int").alias("fold"),
@@ -99,8 +99,10 @@ def manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
                      checkpoint.alias("checkpoint"))
     # At most n_folds (<= 10) structs per run, sorted by fold (the first field).
     folds = with_root.groupBy("run_id").agg(F.sort_array(F.collect_list(entry)).alias("folds"))
-    return (runs.join(folds, "run_id")
-            .select("run_id", "created_at", "model_name", "max_len", "n_folds", "folds"))
+    # A run that has only training entries so far keeps its row, without folds.
+    none = F.array().cast(folds.schema["folds"].dataType)
+    return (runs.join(log.select("run_id").distinct(), "run_id", "left_semi").join(folds, "run_id", "left")
+            .select("run_id", "created_at", "model_name", "max_len", "n_folds", F.coalesce("folds", none).alias("folds")))
 
 
 def write_manifests(manifest_rows: DataFrame, root: str, output_roots: DataFrame | None = None) -> list[str]:
@@ -164,7 +166,7 @@ def manifest_round_trip(spark: SparkSession, tables_dir: str, root: str | None =
     """Write every run's manifest, then read them back as one row per run and fold."""
     runs = read_table(spark, tables_dir, "training_runs", ["run_id", "output_root"])
     target = root or scratch_dir(spark, f"manifests-{uuid.uuid4().hex[:12]}")
-    paths = write_manifests(manifests(spark, tables_dir), target, runs)
+    paths = write_manifests(manifests(spark, tables_dir).filter(F.size("folds") > 0), target, runs)
     if not paths:
         raise ValueError("no run has evaluation entries, so there is no manifest to read")
     return read_manifests(spark, paths)
@@ -192,7 +194,7 @@ def best_epoch_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
                     ["run_id", "fold", "epoch", "Smiles", "y_true", "y_pred"])
     best = (best_entries(evaluation_entries(read_log(spark, tables_dir)))
             .select("run_id", "fold", F.round("best_epoch").cast("int").alias("best_round")))
-    return vp.join(broadcast_if_small(best), ["run_id", "fold"], "left")
+    return vp.join(best, ["run_id", "fold"], "left")
 
 
 def fold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def fold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     vp = read_table(spark, tables_dir, "validation_predictions", ["run_id", "fold", "epoch", "y_true", "y_pred"])
     best = (best_entries(evaluation_entries(read_log(spark, tables_dir)))
             .select("run_id", "fold", F.round("best_epoch").cast("int").alias("epoch")))
-    at_best = vp.join(broadcast_if_small(best), ["run_id", "fold", "epoch"])
+    at_best = vp.join(best, ["run_id", "fold", "epoch"])
     partials = at_best.groupBy("run_id", "fold").agg(*metric_partials("y_true", "y_pred"))
     # Folds whose best epoch has no predictions keep a row with NULL metrics.
     rows = best.select("run_id", "fold").join(partials, ["run_id", "fold"], "left")
@@ -242,7 +244,7 @@ def mean_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     baseline = (per_fold.join(per_run, "run_id")
                 .select("run_id", "fold",
                         F.try_divide(F.col("_rs") - F.col("_s"), F.col("_rn") - F.col("_n")).alias("p")))
-    scored = mols.join(broadcast_if_small(baseline), ["run_id", "fold"])
+    scored = mols.join(baseline, ["run_id", "fold"])
     partials = scored.groupBy("run_id", "fold").agg(*metric_partials("y_true", "p"))
     return _with_metrics(partials, ["run_id", "fold"], keep_pairs=False)
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.numeric import pic50_to_ic50
 from assayflow.operators.ids import with_positions
-from assayflow.operators.joins import broadcast_if_small
 from assayflow.sources.tables import read_table
 
 
@@ -32,7 +31,7 @@ def ensemble(fold_preds: DataFrame, runs: DataFrame) -> DataFrame:
     One partial-then-final aggregate on (run, row); the run table (one row per
     run) is broadcast when small.
     """
-    j = fold_preds.join(broadcast_if_small(runs.select("run_id", "n_folds")), "run_id", "left")
+    j = fold_preds.join(runs.select("run_id", "n_folds"), "run_id", "left")
     in_range = (F.col("fold") >= 1) & (F.col("fold") <= F.col("n_folds"))
     agg = (j.groupBy("run_id", "row_id")
            .agg(F.count("pred").alias("n_preds"),
@@ -97,7 +96,7 @@ def submission_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_candidates = cands.count()
     repeated = (cands.filter(F.col("ID").isNotNull()).groupBy("ID").agg(F.count(F.lit(1)).alias("_c"))
                 .filter(F.col("_c") > 1).select("ID", F.lit(True).alias("_repeated")))
-    flagged = subs.join(broadcast_if_small(repeated), "ID", "left")
+    flagged = subs.join(repeated, "ID", "left")
     return (flagged.groupBy("run_id")
             .agg(F.lit(n_candidates).cast("bigint").alias("n_candidates"),
                  F.count(F.lit(1)).alias("n_rows"),

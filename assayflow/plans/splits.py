@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from assayflow.operators.bins import approx_bins, label_bins
 from assayflow.operators.folds import (DEFAULT_FOLDS, DEFAULT_SEED, assign_folds, deal_folds, family_table,
                                       fold_roles)
-from assayflow.operators.joins import broadcast_if_small
 from assayflow.operators.structures import scaffold_of
 from assayflow.plans.curation import CURATED_LABELS_SQL, curated_labels, load_lookup
 from assayflow.session import checkpointed
@@ -49,9 +48,10 @@ def attach_scaffold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaffold_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Molecules and mean label per family, ranked by size (ties share a rank)."""
-    fam = (curated_with_scaffold(spark, tables_dir).groupBy("scaffold")
-           .agg(F.count(F.lit(1)).alias("n_molecules"), F.avg("pIC50").alias("mean_pIC50")))
-    return fam.join(rank_desc(fam, "n_molecules", "size_rank"), "n_molecules")
+    fam = checkpointed(curated_with_scaffold(spark, tables_dir).groupBy("scaffold")
+                       .agg(F.count(F.lit(1)).alias("n_molecules"), F.avg("pIC50").alias("mean_pIC50")))
+    return (fam.join(rank_desc(fam, "n_molecules", "size_rank"), "n_molecules")
+            .select("scaffold", "n_molecules", "mean_pIC50", "size_rank"))
 
 
 def rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
@@ -145,7 +145,7 @@ def fold_bin_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_bin = (cell.groupBy("run_id", "bin")
                .agg(F.sum("_cell_n").alias("n_molecules"), F.sum("_share").alias("_s1"),
                     F.sum(F.col("_share") * F.col("_share")).alias("_s2")))
-    out = per_bin.join(broadcast_if_small(run_tot), "run_id")
+    out = per_bin.join(run_tot, "run_id")
     mean = F.col("_s1") / F.col("_k")
     var = F.greatest(F.col("_s2") / F.col("_k") - mean * mean, F.lit(0.0))
     return out.select("run_id", "bin", "n_molecules",
@@ -157,7 +157,7 @@ def oof_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: molecules, molecules in several folds, molecules missing an epoch."""
     vp = read_table(spark, tables_dir, "validation_predictions", ["run_id", "Smiles", "fold", "epoch"])
     runs = read_table(spark, tables_dir, "training_runs", ["run_id", "num_epochs"])
-    with_e = vp.join(broadcast_if_small(runs), "run_id", "left")
+    with_e = vp.join(runs, "run_id", "left")
     in_range = (F.col("epoch") >= 1) & (F.col("epoch") <= F.col("num_epochs"))
     per_mol = (with_e.groupBy("run_id", "Smiles")
                .agg(F.count_distinct("fold").alias("_folds"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +24,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a fresh folder beside ``path``, then give it that name.
+
+    So ``path`` exists only once it is complete; what an interrupted attempt
+    leaves has a name of its own and does not block the next one.
+    """
+    attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
+    write(attempt)
+    fs, source = _fs_path(spark, attempt)
+    if exists(spark, path) or not fs.rename(source, _fs_path(spark, path)[1]):
+        raise FileExistsError(f"{path} already exists")
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """Size and time of the last change of a stored table; changes when its files do."""
+    fs, hpath = _fs_path(spark, path)
+    changed = max([fs.getFileStatus(hpath).getModificationTime(), *(f.getModificationTime() for f in fs.listStatus(hpath))])
+    return f"{fs.getContentSummary(hpath).getLength()}:{changed}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Contents of one small text file."""
     fs, hpath = _fs_path(spark, path)

@@ -30,10 +30,6 @@ from assayflow.operators.curate import activity, in_label_range, rejection_reaso
 from assayflow.operators.epochs import best_entries
 from assayflow.operators.structures import resolve
 
-# Copies of a record share every column, load time included, so they arrive
-# together; dedupe state for a record is dropped once the load-time
-# watermark is this far past it.
-DEDUPE_DELAY = "1 hour"
 BATCH_COL = "_batch"
 ATTEMPT_COL = "_attempt"
 
@@ -60,9 +56,14 @@ def read_upsert_log(spark: SparkSession, target: str, keys: Sequence[str]) -> Da
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def unique_records(stream: DataFrame, key: str = "record_id", event_time: str = "loaded_at") -> DataFrame:
-    """Drop re-delivered copies of a record (state bounded by the load-time watermark)."""
-    return stream.withWatermark(event_time, DEDUPE_DELAY).dropDuplicatesWithinWatermark([key])
+def unique_records(stream: DataFrame, key: str = "record_id") -> DataFrame:
+    """Drop re-delivered copies of a record, however late they or the first delivery come.
+
+    Nothing may be lost for lateness, so there is no watermark and every id
+    stays in the state.  Sessions keep state in RocksDB, on disk and outside
+    the heap.
+    """
+    return stream.dropDuplicates([key])
 
 
 def curate_stream(stream: DataFrame, lookup: DataFrame, target: str, checkpoint: str,
@@ -73,7 +74,7 @@ def curate_stream(stream: DataFrame, lookup: DataFrame, target: str, checkpoint:
     only copies are dropped.  The median buffer of each molecule (a value ->
     count map) is the streaming state.
     """
-    records = unique_records(stream.select("record_id", "Smiles", "pIC50", "loaded_at"))
+    records = unique_records(stream.select("record_id", "Smiles", "pIC50"))
     kept = resolve(activity(records, "pIC50").filter(in_label_range("value")), lookup,
                    how="inner", keep_scaffold=False)
     labels = kept.groupBy(F.col("canonical").alias("Smiles")).agg(F.median("value").alias("pIC50"))
@@ -83,7 +84,7 @@ def curate_stream(stream: DataFrame, lookup: DataFrame, target: str, checkpoint:
 def quarantine_stream(stream: DataFrame, lookup: DataFrame, target: str, checkpoint: str,
                       once: bool = True) -> StreamingQuery:
     """Append every rejected record (``record_id, Smiles, pIC50, reason``) as it arrives."""
-    records = unique_records(stream.select("record_id", "Smiles", "pIC50", "loaded_at"))
+    records = unique_records(stream.select("record_id", "Smiles", "pIC50"))
     scored = resolve(activity(records, "pIC50"), lookup, how="left", keep_scaffold=False)
     rejected = (scored.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
                 .select("record_id", "Smiles", "pIC50", "reason"))
@@ -92,11 +93,11 @@ def quarantine_stream(stream: DataFrame, lookup: DataFrame, target: str, checkpo
 
 
 def best_epoch_stream(stream: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Track each (run, fold)'s best evaluated epoch as trainer log entries arrive."""
-    entries = (stream.filter(F.col("eval_score").isNotNull())
-               .withWatermark("logged_at", DEDUPE_DELAY)
-               .dropDuplicatesWithinWatermark(["run_id", "fold", "step", "epoch", "eval_score", "logged_at"]))
-    best = best_entries(entries).drop("best_logged_at")
+    """Track each (run, fold)'s best evaluated epoch as trainer log entries arrive.
+
+    Repeated entries cannot change a best epoch, so none are dropped.
+    """
+    best = best_entries(stream.filter(F.col("eval_score").isNotNull())).drop("best_logged_at")
     return _start(best, checkpoint, once, "update", _upsert_sink(target))
 
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from assayflow.functions.tokens import token_count
+from assayflow.operators.models import featurize, load_fold_model, staged_predictions
+from assayflow.operators.structures import clean_lookup, resolve
 from assayflow.plans import curation, encoding, evaluation, models, scoring, splits
+from assayflow.streaming import jobs
 
 
 def test_typed_table_write_is_repeatable(spark, sf001, workdir):
@@ -130,3 +134,65 @@ def test_submission_files_follow_row_order(spark, sf001, workdir):
     back = spark.read.option("header", True).csv(path)
     assert back.columns == ["ID", "ASK1_IC50_nM"] and back.count() == subs.filter(
         F.col("run_id") == written[0].run_id).count()
+
+
+def test_boosted_models_score_with_their_best_epoch(spark, sf0001, workdir):
+    result = models.cross_validate(spark, sf0001, f"{workdir}/gbt", k=2, seed=1, kind="gbt", rounds=3)
+    with open(result["manifest"]) as fh:
+        manifest = json.load(fh)
+    for fold in manifest["folds"]:
+        fold["best_epoch"] = 1
+    with open(f"{workdir}/first.json", "w") as fh:
+        json.dump(manifest, fh)
+    cands = spark.read.parquet(f"{sf0001}/candidates.parquet")
+    lookup = curation.load_lookup(spark, sf0001)
+    got = {(r.row_id, r.fold): r.pred for r in models.fold_predictions_for(spark, f"{workdir}/first.json", cands, lookup).collect()}
+    resolved = featurize(resolve(cands, lookup, how="left", keep_scaffold=False), "canonical").filter("canonical IS NOT NULL")
+    for fold in manifest["folds"]:
+        for r in staged_predictions(load_fold_model(fold["checkpoint"]), resolved).select("row_id", "staged").collect():
+            assert got[r.row_id, fold["fold"]] == pytest.approx(r.staged[0])
+
+
+def test_half_written_outputs_do_not_block_a_restart(spark, sf0001, workdir):
+    # What a run leaves that was stopped while writing its split.
+    os.makedirs(f"{workdir}/run/split.attempt-0/_temporary")
+    result = models.cross_validate(spark, sf0001, f"{workdir}/run", k=2, seed=1, reuse=True)
+    assert result["complete"] and spark.read.parquet(f"{workdir}/run/split").count() > 0
+
+
+def test_curated_table_is_stored_in_order(spark, sf0001, workdir):
+    curation.write_curated(curation.curated_labels(spark, sf0001), f"{workdir}/curated")
+    stored = [r.Smiles for r in spark.read.parquet(f"{workdir}/curated").collect()]
+    assert stored == sorted(stored) and stored
+    with pytest.raises(Exception, match="exists"):
+        curation.write_curated(curation.curated_labels(spark, sf0001), f"{workdir}/curated")
+
+
+def test_jobs_that_read_only_families_check_the_lookup(spark, sf0001, workdir):
+    lookup = spark.read.parquet(f"{sf0001}/structure_lookup.parquet")
+    twisted = lookup.union(lookup.withColumn("scaffold", F.lit("another")))
+    with pytest.raises(Exception, match="several molecules or families"):
+        clean_lookup(twisted).select("scaffold").collect()
+
+
+def test_unevaluated_runs_keep_their_manifest_row(spark, sf0001, workdir):
+    for name in ("training_runs", "epoch_log"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        extra = table.limit(1).withColumn("run_id", F.lit(-5).cast("bigint"))
+        if name == "epoch_log":
+            extra = extra.withColumn("eval_score", F.lit(None).cast("double"))
+        table.union(extra).write.parquet(f"{workdir}/{name}.parquet")
+    rows = {r.run_id: r.folds for r in evaluation.manifests(spark, workdir).collect()}
+    assert rows.pop(-5) == [] and rows and all(rows.values())
+
+
+def test_late_records_and_copies_reach_the_curated_stream(spark, workdir):
+    # Made-up measurements; the second delivery was loaded a day before the first.
+    schema = "record_id long, Smiles string, pIC50 string, loaded_at timestamp"
+    lookup = spark.createDataFrame([("C", "C", "")], "raw string, canonical string, scaffold string")
+    deliveries = [[(1, "C", "7.0", datetime(2024, 1, 2))], [(2, "C", "9.0", datetime(2024, 1, 1))], [(2, "C", "9.0", datetime(2024, 1, 1))]]
+    for number, (rows, label) in enumerate(zip(deliveries, (7.0, 8.0, 8.0))):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{workdir}/in")
+        jobs.curate_stream(stream, lookup, f"{workdir}/out", f"{workdir}/checkpoint").awaitTermination()
+        assert [r.pIC50 for r in jobs.read_upsert_log(spark, f"{workdir}/out", ["Smiles"]).collect()] == [label], number
