@@ -146,3 +146,13 @@ def test_large_vocabulary_join_path_matches_inline(spark, monkeypatch):
               enc.encode_with_vocabulary(df, vocab, smiles="s", max_len=8, key="k").collect()}
     assert inline == joined
     assert inline[3] == ([0, 2, 1, 1, 1, 1, 1, 1], [1, 1, 0, 0, 0, 0, 0, 0]) and inline[4] == (None, None)
+
+
+def test_folds_even_out_bins_over_hundreds_of_families(spark):
+    rows = [(f"s{i}", (i * 7 + j * (i % 3)) % 10) for i in range(600) for j in range(1 + 800 // (i + 20))]
+    dealt = assign_folds(spark.createDataFrame(rows, "scaffold string, bin int"), k=5, seed=3).toPandas()
+    shares = dealt.groupby(["bin", "fold"]).size().unstack(fill_value=0)
+    shares = shares.div(shares.sum(axis=1), axis=0)
+    sizes = dealt.groupby("fold").size()
+    assert dealt.groupby("scaffold").fold.nunique().max() == 1
+    assert sizes.max() <= 1.05 * sizes.min() and abs(shares - 0.2).max().max() <= 0.04
