@@ -66,6 +66,16 @@ def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "n_failed_folds", "rank"))
 
 
+def fold_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each fold's best score lies from its run's mean; folds without a score keep their row."""
+    runs = read_table(spark, tables_dir, "training_runs", ["run_id", "n_folds"])
+    folds = runs.filter("n_folds > 0").select("run_id", F.explode(F.sequence(F.lit(1), F.col("n_folds"))).alias("fold"))
+    best = best_entries(evaluation_entries(read_log(spark, tables_dir))).select("run_id", "fold", "best_score")
+    mean = F.avg("best_score").over(Window.partitionBy("run_id"))
+    return (folds.join(best, ["run_id", "fold"], "left").withColumn("run_mean_score", mean)
+            .withColumn("drift", F.col("best_score") - F.col("run_mean_score")))
+
+
 # ---------------------------------------------------------------- manifests
 
 MANIFEST_SCHEMA = T.StructType([

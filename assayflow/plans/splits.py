@@ -15,7 +15,7 @@ from assayflow.operators.bins import approx_bins, label_bins
 from assayflow.operators.folds import (DEFAULT_FOLDS, DEFAULT_SEED, assign_folds, deal_folds, family_table,
                                       fold_roles)
 from assayflow.operators.structures import scaffold_of
-from assayflow.plans.curation import CURATED_LABELS_SQL, curated_labels, load_lookup
+from assayflow.plans.curation import CURATED_LABELS_SQL, curated_labels, load_lookup, standardize_candidates
 from assayflow.session import checkpointed
 from assayflow.sources.tables import read_table
 
@@ -54,6 +54,14 @@ def scaffold_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("scaffold", "n_molecules", "mean_pIC50", "size_rank"))
 
 
+def candidate_novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates whose family has no curated molecule, where models extrapolate: ``row_id, ID, Smiles, scaffold``."""
+    known = curated_with_scaffold(spark, tables_dir).select("scaffold").distinct()
+    resolved = standardize_candidates(spark, tables_dir).filter(F.col("Smiles").isNotNull())
+    placed = scaffold_of(resolved, load_lookup(spark, tables_dir)).select("row_id", "ID", "Smiles", "scaffold")
+    return placed.join(known, "scaffold", "left_anti").select("row_id", "ID", "Smiles", "scaffold")
+
+
 def rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
     """``value, name``: 1 + the number of rows of ``df`` with a larger ``value``.
 

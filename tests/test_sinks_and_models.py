@@ -196,3 +196,21 @@ def test_late_records_and_copies_reach_the_curated_stream(spark, workdir):
         stream = spark.readStream.schema(schema).parquet(f"{workdir}/in")
         jobs.curate_stream(stream, lookup, f"{workdir}/out", f"{workdir}/checkpoint").awaitTermination()
         assert [r.pIC50 for r in jobs.read_upsert_log(spark, f"{workdir}/out", ["Smiles"]).collect()] == [label], number
+
+
+def test_fold_drift_counts_silent_folds_but_not_their_scores(spark, workdir):
+    spark.createDataFrame([(1, 3), (2, 2)], "run_id long, n_folds int").write.parquet(f"{workdir}/training_runs.parquet")
+    log = [(1, 1, 10, 1.0, 0.4), (1, 1, 20, 2.0, 0.6), (1, 2, 10, 1.0, 0.2), (1, 2, 10, 1.0, 0.2), (1, 3, 10, 1.0, float("nan"))]
+    rows = [(run, fold, step, epoch, None, None, None, score, datetime(2024, 1, int(epoch))) for run, fold, step, epoch, score in log]
+    spark.createDataFrame(rows, "run_id long, fold int, step long, epoch double, loss double, learning_rate double, eval_loss double, "
+                                "eval_score double, logged_at timestamp").write.parquet(f"{workdir}/epoch_log.parquet")
+    drift = {(r.run_id, r.fold): r.drift for r in evaluation.fold_drift(spark, workdir).collect()}
+    assert drift == {(1, 1): pytest.approx(0.2), (1, 2): pytest.approx(-0.2), (1, 3): None, (2, 1): None, (2, 2): None}
+
+
+def test_novel_candidates_have_unseen_families(spark, sf001):
+    families = {r.scaffold for r in splits.attach_scaffold(spark, sf001).collect()}
+    canonical = {r.row_id: r.Smiles for r in curation.standardize_candidates(spark, sf001).collect() if r.Smiles}
+    family = {r.raw: r.scaffold for r in spark.read.parquet(f"{sf001}/structure_lookup.parquet").collect()}
+    want = {i for i, smiles in canonical.items() if family.get(smiles, "NONE") not in families}
+    assert {r.row_id for r in splits.candidate_novelty(spark, sf001).collect()} == want
