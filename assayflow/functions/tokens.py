@@ -35,14 +35,6 @@ def token_count(smiles: Column | str) -> Column:
     return F.size(tokens(smiles))
 
 
-def vocabulary_map(entries: list[tuple[str, int]]) -> Column:
-    """A literal ``map<string,int>`` from (token, id) pairs."""
-    if not entries:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.array(*[F.lit(t) for t, _ in entries]),
-                             F.array(*[F.lit(int(i)) for _, i in entries]))
-
-
 def frame_ids(ids: Column, max_len: int) -> tuple[Column, Column]:
     """Start/end/pad framing of an id array cut to ``max_len - 2``: (input_ids, attention_mask)."""
     body = F.slice(ids, 1, max_len - 2)
@@ -52,16 +44,3 @@ def frame_ids(ids: Column, max_len: int) -> tuple[Column, Column]:
                          F.array_repeat(F.lit(PAD_ID), pads))
     mask = F.concat(F.array_repeat(F.lit(1), n + 2), F.array_repeat(F.lit(0), pads))
     return input_ids.cast("array<int>"), mask.cast("array<int>")
-
-
-def encode(smiles: Column | str, vocab: Column, max_len: int = DEFAULT_MAX_LEN) -> tuple[Column, Column]:
-    """(input_ids, attention_mask) of a text, through a ``map<string,int>`` vocabulary.
-
-    Tokens missing from the vocabulary get the unknown id.  Only the first
-    ``max_len - 2`` tokens are looked up.
-    """
-    head = F.slice(tokens(smiles), 1, max_len - 2)
-    ids = F.transform(head, lambda t: F.coalesce(F.try_element_at(vocab, t), F.lit(UNKNOWN_ID)))
-    input_ids, mask = frame_ids(ids, max_len)
-    present = _col(smiles).isNotNull()
-    return F.when(present, input_ids), F.when(present, mask)

@@ -8,12 +8,11 @@ molecule's label is the exact median of its kept values (the mean of the
 middle two for an even count).
 
 Plan shape: the scan reads only the needed columns; parsing, the range
-filter and the (broadcast) lookup join are narrow; distinct records are
-counted per (molecule, value) in a hash aggregate that combines map-side,
-so copies count once and a molecule holding a large share of all rows
-shuffles one row per distinct value and map task, not its rows; a window
-over each molecule's distinct values then picks the middle order
-statistics.
+filter and the (broadcast) lookup join are narrow; kept records are spread
+over all tasks by (molecule, value, record) to drop copies, so a molecule
+holding a large share of all rows is shared out too; then they are counted
+per (molecule, value), and a window over each molecule's distinct values
+picks the middle order statistics.
 """
 
 from __future__ import annotations
@@ -88,25 +87,33 @@ def median_labels(rows: DataFrame, key: str = "Smiles", value: str = "value", la
                   record_keys: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """Exact median of the values of distinct records per key: ``key, label``.
 
-    The rows may hold copies of a record.  Records are counted per (key,
-    value) with ``count_distinct`` (a hash aggregate with map-side
-    combining), so copies count once and a key with many measurements costs
-    one row per distinct value.  A running count over each key's distinct
-    values, ordered, locates the two middle order statistics; their mean is
-    the median (the single middle value for an odd count).
+    The rows may hold copies of a record; each record counts once per value.
     """
     counts = rows.groupBy(key, value).agg(F.count_distinct(*record_keys).alias("_c"))
-    ordered = Window.partitionBy(key).orderBy(value)
-    running = F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("_c").over(Window.partitionBy(key))
-    ranked = counts.select(key, value, "_c", running.alias("_hi"), total.alias("_n"))
-    middle = (F.col("_n") - 1) / 2
-    lower, upper = F.floor(middle), F.ceil(middle)
-    start = F.col("_hi") - F.col("_c")
-
-    def at(rank):
-        return F.max(F.when((start <= rank) & (rank < F.col("_hi")), F.col(value)))
-    return ranked.groupBy(key).agg(((at(lower) + at(upper)) / 2).alias(label))
+    return medians(counts, {label: "_c"}, key, value)
+
+
+def medians(counts: DataFrame, labels: dict[str, str], key: str = "Smiles", value: str = "value") -> DataFrame:
+    """Exact medians per key from a table of distinct values and their counts.
+
+    ``labels`` maps each result column to the column that counts its values; a
+    label is NULL where all its counts are zero.  A running count over each
+    key's values, ordered, locates the two middle order statistics; their mean
+    is the median (the single middle value for an odd count).
+    """
+    group = Window.partitionBy(key)
+    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(key, value, *labels.values(),
+                           *[F.sum(c).over(so_far).alias(f"_hi{c}") for c in labels.values()],
+                           *[F.sum(c).over(group).alias(f"_n{c}") for c in labels.values()])
+
+    def middle(c: str) -> Column:
+        half = (F.col(f"_n{c}") - 1) / 2
+
+        def at(rank: Column) -> Column:
+            return F.max(F.when((F.col(f"_hi{c}") - F.col(c) <= rank) & (rank < F.col(f"_hi{c}")), F.col(value)))
+        return (at(F.floor(half)) + at(F.ceil(half))) / 2
+    return ranked.groupBy(key).agg(*[middle(c).alias(label) for label, c in labels.items()])
 
 
 def curate(measurements: DataFrame, lookup: DataFrame, low: float = LABEL_LOW,

@@ -2,51 +2,36 @@
 
 A global ``row_number()`` would sort every row in one task.  Instead the
 rows are range-partitioned on the order column and sorted within each
-partition; a per-partition counter numbers the rows inside a partition, and
-each partition's offset is the number of rows in the partitions before it.
-Only the per-partition counts (one number per partition) reach the driver.
-The partitioned table is checkpointed so the counting job and the numbering
-job see exactly the same partitions.
+partition.  Spark's generated ids then hold the partition in their high bits
+and the row's place inside it in the low 33 bits; each partition's offset is
+the number of rows in the partitions before it.  Only the per-partition
+counts reach the driver.  The numbered table is checkpointed so that counting
+and numbering see exactly the same partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import accumulate, chain
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from assayflow.session import checkpointed
 
+PLACE_BITS = 33
+
 
 def with_positions(df: DataFrame, order_col: str, name: str = "position",
                    partitions: int | None = None) -> DataFrame:
     """Add ``name`` (bigint): the row's 0-based rank in ascending ``order_col`` (unique values)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
-              .withColumn("_pid", F.spark_partition_id()))
-    ranged = checkpointed(ranged)
-    counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, acc = {}, 0
-    for pid in sorted(counts):
-        offsets[pid] = acc
-        acc += counts[pid]
-    # Defined here so it is shipped to the Python workers by value and does
-    # not need this package installed there.
-    def local_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["_local"] = range(seen, seen + len(pdf))
-            seen += len(pdf)
-            yield pdf
-
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-    local = ranged.mapInPandas(local_positions, schema)
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
-    position = (F.coalesce(F.element_at(offset_map, F.col("_pid")), F.lit(0)).cast("bigint") + F.col("_local"))
-    return local.withColumn(name, position).drop("_pid", "_local")
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpointed(df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
+                          .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", PLACE_BITS)
+    counts = sorted(ranged.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect())
+    if not counts:
+        return ranged.withColumnRenamed("_at", name)
+    starts = zip([r.part for r in counts], accumulate([r.n for r in counts], initial=0))
+    offsets = F.create_map(*[F.lit(x).cast("bigint") for x in chain.from_iterable(starts)])
+    place = F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return ranged.withColumn(name, F.element_at(offsets, part) + place).drop("_at")

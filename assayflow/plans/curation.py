@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.numeric import ic50_to_pic50, parse_number
 from assayflow.operators.curate import (activity, curate, kept_measurements, median_labels,
-                                        rejection_reason, resolved_values)
+                                        medians, rejection_reason, resolved_values)
 from assayflow.operators.structures import clean_lookup, lookup_conflicts, resolve, unresolved_texts
+from assayflow.session import checkpointed
 from assayflow.sources.tables import read_table, require_columns
 
 # Cut-off of the as-of rebuild and of the incremental merge.
@@ -51,16 +52,6 @@ def curated_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate(m, load_lookup(spark, tables_dir))
 
 
-def write_curated(labels: DataFrame, path: str) -> None:
-    """Store a curated table (``Smiles, pIC50``) sorted by ``Smiles``; fails if ``path`` exists."""
-    labels.orderBy("Smiles").write.mode("errorifexists").parquet(path)
-
-
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Store rejected records in a folder per reason; fails if ``path`` exists."""
-    rejected.write.mode("errorifexists").partitionBy("reason").parquet(path)
-
-
 def curated_ic50_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One median pIC50 label per canonical molecule of the nanomolar export."""
     m = read_table(spark, tables_dir, "potency_nm", ["record_id", "Smiles", "ic50_nM"])
@@ -92,24 +83,23 @@ def curated_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAUL
 
 
 def curation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row audit: rows read, records, kept measurements, molecules, families, label sum."""
+    """One-row audit: rows read, records, kept measurements, molecules, families, label sum.
+
+    One curated pass leaves the records per molecule and value, from which all
+    but the raw counts follow; a second, narrow scan counts rows and records.
+    """
     raw = read_table(spark, tables_dir, "potency_log", ["record_id", "Smiles", "pIC50"])
     rows = resolved_values(activity(raw, "pIC50"), load_lookup(spark, tables_dir))
-    kept = rows.groupBy("record_id").agg(F.any_value("scaffold").alias("scaffold"))
-    labels = median_labels(rows)
-    # Three one-row aggregates (raw rows, kept records, labels), stacked and
-    # folded into one row; each branch is a partial aggregate per task.
-    null = F.lit(None).cast("double")
-    names = ["n_rows", "n_records", "n_kept", "n_families", "n_molecules", "label_sum"]
-
-    def row(**values):
-        return [values.get(n, null).cast("double").alias(n) for n in names]
-    parts = (raw.agg(*row(n_rows=F.count(F.lit(1)), n_records=F.count_distinct("record_id")))
-             .unionByName(kept.agg(*row(n_kept=F.count(F.lit(1)), n_families=F.count_distinct("scaffold"))))
-             .unionByName(labels.agg(*row(n_molecules=F.count(F.lit(1)), label_sum=F.sum("pIC50")))))
-    counts = [F.max(n).cast("bigint").alias(n) for n in names[:5]]
-    return parts.agg(*counts, F.coalesce(F.max("label_sum"), F.lit(0.0)).alias("label_sum")).select(
-        "n_rows", "n_records", "n_kept", "n_molecules", "n_families", "label_sum")
+    counts = checkpointed(rows.groupBy("Smiles", "scaffold", "value").agg(F.count_distinct("record_id").alias("c")))
+    labels = medians(counts.groupBy("Smiles", "value").agg(F.sum("c").alias("c")), {"pIC50": "c"})
+    # Three one-row tables side by side, each value in one of them.
+    totals = (raw.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("record_id").alias("n_records"))
+              .unionByName(counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n_kept"),
+                                      F.count_distinct("scaffold").alias("n_families")), allowMissingColumns=True)
+              .unionByName(labels.agg(F.count(F.lit(1)).alias("n_molecules"),
+                                      F.coalesce(F.sum("pIC50"), F.lit(0.0)).alias("label_sum")), allowMissingColumns=True))
+    return totals.agg(*[F.max(c).alias(c) for c in
+                        ("n_rows", "n_records", "n_kept", "n_molecules", "n_families", "label_sum")])
 
 
 def measurement_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,13 +157,11 @@ def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine(raw: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Rejected records of a log-form table: ``record_id, Smiles, pIC50, reason``."""
-    records = raw.groupBy("record_id").agg(F.any_value("Smiles").alias("Smiles"),
-                                           F.any_value("pIC50").alias("pIC50"))
-    scored = resolve(activity(records, "pIC50"), lookup, how="left", keep_scaffold=False)
-    return (scored.withColumn("reason", rejection_reason())
-            .filter(F.col("reason").isNotNull())
-            .select("record_id", "Smiles", "pIC50", "reason"))
+    """Rejected records of a log-form table: ``record_id, Smiles, pIC50, reason``; copies collapse last."""
+    scored = resolve(activity(raw, "pIC50"), lookup, how="left", keep_scaffold=False)
+    rejected = scored.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
+    return (rejected.groupBy("record_id").agg(F.first(F.struct("Smiles", "pIC50", "reason")).alias("r"))
+            .select("record_id", "r.Smiles", "r.pIC50", "r.reason"))
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,28 +231,30 @@ def read_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "candidates", ["row_id", "ID", "Smiles"])
 
 
-def curated_upsert(spark: SparkSession, tables_dir: str,
-                   cutoff: datetime = DEFAULT_UPSERT_CUTOFF) -> DataFrame:
-    """Labels that records loaded at or after ``cutoff`` insert or change.
+def labels_around(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_UPSERT_CUTOFF) -> DataFrame:
+    """``Smiles, pIC50_before, pIC50_after``: labels from the records loaded before ``cutoff``, and from all.
 
-    ``before`` curates records loaded before the cut-off, ``after`` curates
-    every record; copies collapse by ``record_id`` in both, so a record loaded
-    again later changes nothing.
+    One pass counts, per molecule and value, all records and those that had
+    arrived before; a record loaded again later belongs to its first load.
     """
     m = read_table(spark, tables_dir, "potency_log", ["record_id", "Smiles", "pIC50", "loaded_at"])
-    lookup = load_lookup(spark, tables_dir)
-    before = curate(m.filter(F.col("loaded_at") < F.lit(cutoff)), lookup)
-    after = curate(m, lookup)
-    return label_changes(before, after)
+    rows = resolved_values(activity(m, "pIC50"), load_lookup(spark, tables_dir), record_keys=("record_id", "loaded_at"))
+    records = rows.groupBy("Smiles", "value", "record_id").agg(F.min("loaded_at").alias("loaded_at"))
+    counts = records.groupBy("Smiles", "value").agg(
+        F.count(F.when(F.col("loaded_at") < F.lit(cutoff), 1)).alias("before"), F.count(F.lit(1)).alias("after"))
+    return medians(counts, {"pIC50_before": "before", "pIC50_after": "after"})
+
+
+def curated_upsert(spark: SparkSession, tables_dir: str,
+                   cutoff: datetime = DEFAULT_UPSERT_CUTOFF) -> DataFrame:
+    """Labels that records loaded at or after ``cutoff`` insert or change."""
+    return label_changes(labels_around(spark, tables_dir, cutoff))
 
 
-def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``Smiles, pIC50_before, pIC50_after, change`` for new and changed labels."""
-    b = before.select("Smiles", F.col("pIC50").alias("pIC50_before"))
-    a = after.select("Smiles", F.col("pIC50").alias("pIC50_after"))
-    j = a.join(b, "Smiles", "left")
+def label_changes(labels: DataFrame) -> DataFrame:
+    """The new and changed rows of :func:`labels_around`, with their ``change``."""
     change = F.when(F.col("pIC50_before").isNull(), F.lit("insert")).otherwise(F.lit("update"))
-    return (j.filter(F.col("pIC50_before").isNull() | ~F.col("pIC50_before").eqNullSafe(F.col("pIC50_after")))
+    return (labels.filter(~F.col("pIC50_before").eqNullSafe(F.col("pIC50_after")))
             .select("Smiles", "pIC50_before", "pIC50_after", change.alias("change")))
 
 

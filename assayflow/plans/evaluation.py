@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from assayflow.functions.metrics import metric_columns, metric_partials
 from assayflow.functions.tokens import token_count
 from assayflow.operators.epochs import best_entries, evaluation_entries, snapped_epoch
-from assayflow.operators.folds import fold_roles
+from assayflow.operators.structures import scaffold_of
+from assayflow.plans.curation import load_lookup
 from assayflow.plans.splits import run_molecules
 from assayflow.session import scratch_dir
 from assayflow.sources.tables import read_table
@@ -260,14 +261,33 @@ def mean_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_feature_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares line from token count to label on each fold's training molecules."""
-    mols = run_molecules(spark, tables_dir).withColumn("x", token_count("Smiles").cast("double"))
-    folds = mols.groupBy("run_id").agg(F.array_sort(F.collect_set("fold")).alias("folds"))
-    train = fold_roles(mols, folds).filter(F.col("role") == "train")
-    return (train.groupBy("run_id", "fold")
-            .agg(F.count(F.lit(1)).alias("n_train"),
-                 F.regr_slope("y_true", "x").alias("slope"),
-                 F.regr_intercept("y_true", "x").alias("intercept")))
+    """Least-squares line from token count to label on each fold's training molecules.
+
+    A fold's training sums are the run's sums less its own, so each molecule
+    is read once, whatever the number of folds.
+    """
+    x, y = F.col("x"), F.col("y_true")
+    sums = {"n": F.lit(1), "sx": x, "sy": y, "sxx": x * x, "sxy": x * y}
+    own = (run_molecules(spark, tables_dir).withColumn("x", token_count("Smiles").cast("double"))
+           .groupBy("run_id", "fold").agg(*[F.sum(e).alias(name) for name, e in sums.items()]))
+    run = Window.partitionBy("run_id")  # over one row per fold
+    rest = own.select("run_id", "fold", *[(F.sum(name).over(run) - F.col(name)).alias(name) for name in sums])
+    slope = F.try_divide(F.expr("n * sxy - sx * sy"), F.expr("n * sxx - sx * sx"))
+    return (rest.filter("n > 0").withColumn("slope", slope)
+            .select("run_id", "fold", F.col("n").alias("n_train"), "slope", F.expr("(sy - slope * sx) / n").alias("intercept")))
+
+
+def family_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-fold error of each run per chemical family, to find the chemistry on which its models fail."""
+    oof = out_of_fold(spark, tables_dir).filter(F.col("pIC50_oof").isNotNull())
+    error = F.col("pIC50_oof") - F.col("pIC50_true")
+    families = (scaffold_of(oof, load_lookup(spark, tables_dir)).groupBy("run_id", "scaffold")
+                .agg(F.count(F.lit(1)).alias("n_molecules"), F.avg(error).alias("mean_error"),
+                     F.sum(error * error).alias("_squares")))
+    total = F.sum("_squares").over(Window.partitionBy("run_id"))  # over one row per family
+    return families.select("run_id", "scaffold", "n_molecules", "mean_error",
+                           F.sqrt(F.col("_squares") / F.col("n_molecules")).alias("rmse"),
+                           F.coalesce(F.try_divide(F.col("_squares"), total), F.lit(0.0)).alias("error_share"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -347,3 +367,10 @@ MEAN_BASELINE_SQL = ("WITH m AS (SELECT DISTINCT run_id, Smiles, fold, y_true FR
                      "FROM f JOIN r USING (run_id)) "
                      f"SELECT run_id, fold, {_sql_metrics()} FROM (SELECT m.run_id, m.fold, "
                      f"{_sql_partials('m.y_true', 'b.p')} FROM m JOIN b ON b.run_id = m.run_id AND b.fold = m.fold GROUP BY 1, 2)")
+
+FAMILY_ERRORS_SQL = (f"WITH lk AS (SELECT raw, min(scaffold) AS scaffold FROM structure_lookup GROUP BY raw), "
+                     f"e AS (SELECT o.run_id, coalesce(l.scaffold, 'NONE') AS scaffold, pIC50_oof - pIC50_true AS e "
+                     f"FROM ({OUT_OF_FOLD_SQL}) o LEFT JOIN lk l ON l.raw = o.Smiles WHERE pIC50_oof IS NOT NULL) "
+                     "SELECT run_id, scaffold, count(*) AS n_molecules, avg(e) AS mean_error, sqrt(avg(e * e)) AS rmse, "
+                     "coalesce(sum(e * e) / nullif(sum(sum(e * e)) OVER (PARTITION BY run_id), 0), 0) AS error_share "
+                     "FROM e GROUP BY run_id, scaffold")

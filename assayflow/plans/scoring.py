@@ -10,11 +10,15 @@ by ``ID``, which may repeat or be NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions.numeric import pic50_to_ic50
 from assayflow.operators.ids import with_positions
+from assayflow.operators.structures import scaffold_of
+from assayflow.plans.curation import load_lookup, standardize_candidates
+from assayflow.plans.evaluation import OUT_OF_FOLD_SQL, out_of_fold
+from assayflow.session import checkpointed
 from assayflow.sources.tables import read_table
 
 
@@ -42,9 +46,12 @@ def ensemble(fold_preds: DataFrame, runs: DataFrame) -> DataFrame:
     return agg.select("run_id", "row_id", "n_preds", mean.alias("pIC50_mean"))
 
 
-def scored_run_ids(fold_preds: DataFrame) -> list[int]:
-    """Ids of the runs that have predictions (one value per run)."""
-    return [r["run_id"] for r in fold_preds.select("run_id").distinct().collect()]
+def once_per_run(cands: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every candidate row once for each ``run_id`` of ``runs``.
+
+    The run ids (one value per run) enter the plan as a one-value subquery.
+    """
+    return cands.withColumn("run_id", F.explode(runs.agg(F.collect_set("run_id")).scalar()))
 
 
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,24 +59,81 @@ def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     fp = read_table(spark, tables_dir, "fold_predictions", ["run_id", "fold", "row_id", "pred"])
     runs = read_table(spark, tables_dir, "training_runs", ["run_id", "n_folds"])
     cands = read_table(spark, tables_dir, "candidates", ["row_id", "ID"])
-    return submission_rows(cands, ensemble(fp, runs), scored_run_ids(fp))
+    return submission_rows(cands, ensemble(fp, runs), fp)
 
 
-def submission_rows(cands: DataFrame, means: DataFrame, run_ids: list[int]) -> DataFrame:
-    """``run_id, row_id, ID, ASK1_IC50_nM``: every candidate row once per scored run.
+def submission_rows(cands: DataFrame, means: DataFrame, scored: DataFrame) -> DataFrame:
+    """``run_id, row_id, ID, ASK1_IC50_nM``: every candidate row once per ``run_id`` of ``scored``.
 
-    Each candidate row is repeated once per scored run (a literal array of
-    run ids, one entry per run), then left-joined to the means on
-    (run, row), so the row count per run always equals the candidate count.
+    Candidate rows are left-joined to the means on (run, row), so the row
+    count per run always equals the candidate count.
     """
-    if not run_ids:
-        return cands.select(F.lit(None).cast("bigint").alias("run_id"), "row_id", "ID",
-                            F.lit(None).cast("double").alias("ASK1_IC50_nM")).limit(0)
-    per_run = cands.withColumn("run_id", F.explode(F.array(*[F.lit(r).cast("bigint") for r in run_ids])))
-    joined = per_run.join(means.select("run_id", "row_id", "pIC50_mean"), ["run_id", "row_id"], "left")
+    joined = once_per_run(cands, scored).join(means.select("run_id", "row_id", "pIC50_mean"), ["run_id", "row_id"], "left")
     return joined.select("run_id", "row_id", "ID", pic50_to_ic50("pIC50_mean").alias("ASK1_IC50_nM"))
 
 
+def candidate_intervals(spark: SparkSession, tables_dir: str, share: tuple[int, int] = (9, 10)) -> DataFrame:
+    """Each submission value with a range meant to hold the true potency in ``share`` of all cases.
+
+    The range reaches as far as that share of the run's out-of-fold errors
+    (with the usual correction for a finite sample), the same on the log
+    scale for all rows of a run.  Runs with too few errors get no range.
+    """
+    fp = read_table(spark, tables_dir, "fold_predictions", ["run_id", "fold", "row_id", "pred"])
+    runs = read_table(spark, tables_dir, "training_runs", ["run_id", "n_folds"])
+    cands = read_table(spark, tables_dir, "candidates", ["row_id", "ID"])
+    errors = (out_of_fold(spark, tables_dir).filter(F.col("pIC50_oof").isNotNull())
+              .select("run_id", F.abs(F.col("pIC50_true") - F.col("pIC50_oof")).alias("error")))
+    width = error_widths(errors, share)
+    rows = (once_per_run(cands, fp).join(ensemble(fp, runs), ["run_id", "row_id"], "left")
+            .join(width, "run_id", "left"))
+    mean, reach = F.col("pIC50_mean"), F.col("width")
+    return rows.select("run_id", "row_id", "ID", pic50_to_ic50(mean).alias("ASK1_IC50_nM"),
+                       pic50_to_ic50(mean + reach).alias("low_nM"), pic50_to_ic50(mean - reach).alias("high_nM"))
+
+
+def error_widths(errors: DataFrame, share: tuple[int, int] = (9, 10)) -> DataFrame:
+    """``run_id, width``: the k-th smallest ``error`` of each run, k the smallest whole number >= share * (n + 1).
+
+    A histogram of fixed steps finds the step that holds the k-th error; only
+    that step's distinct errors are then put in order, so no run has to fit in
+    one task.  Runs with k > n have no row.
+    """
+    part, whole = share
+    stepped = checkpointed(errors.withColumn("step", F.floor(F.least("error", F.lit(64.0)) * 1024)))
+    run = Window.partitionBy("run_id")
+
+    def holding(counts: DataFrame, order: str) -> DataFrame:
+        """The rows whose running count first reaches ``k``; ``k`` counts on from the rows before them."""
+        below = F.coalesce(F.sum("c").over(run.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        placed = counts.withColumn("below", below)
+        return placed.filter("below < k AND k <= below + c").withColumn("k", F.col("k") - F.col("below"))
+    k = F.ceil((F.sum("c").over(run) + 1) * part / whole)
+    steps = stepped.groupBy("run_id", "step").agg(F.count(F.lit(1)).alias("c")).withColumn("k", k)
+    inside = stepped.join(holding(steps, "step").select("run_id", "step", "k"), ["run_id", "step"])
+    return (holding(inside.groupBy("run_id", "error", "k").agg(F.count(F.lit(1)).alias("c")), "error")
+            .select("run_id", F.col("error").alias("width")))
+
+
+def diverse_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scored run, the most potent predicted candidate of every chemical family, ranked.
+
+    Families are reduced molecule by molecule first, so a family that holds
+    most candidates is combined before it meets in one task.
+    """
+    fp = read_table(spark, tables_dir, "fold_predictions", ["run_id", "fold", "row_id", "pred"])
+    runs = read_table(spark, tables_dir, "training_runs", ["run_id", "n_folds"])
+    resolved = standardize_candidates(spark, tables_dir).filter(F.col("Smiles").isNotNull())
+    placed = scaffold_of(resolved, load_lookup(spark, tables_dir))
+    scored = ensemble(fp, runs).filter(F.col("pIC50_mean").isNotNull()).join(placed, "row_id")
+    first = F.max(F.struct("pIC50_mean", (-F.col("row_id")).alias("_before"), "row_id", "ID", "Smiles"))
+    best = (scored.groupBy("run_id", "scaffold", "Smiles").agg(first.alias("top"))
+            .groupBy("run_id", "scaffold").agg(F.count(F.lit(1)).alias("n_molecules"), F.max("top").alias("top")))
+    rank = F.rank().over(Window.partitionBy("run_id").orderBy(F.desc("top.pIC50_mean")))  # over one row per family
+    return best.select("run_id", "scaffold", "n_molecules", "top.row_id", "top.ID", "top.Smiles",
+                       pic50_to_ic50(F.col("top.pIC50_mean")).alias("ASK1_IC50_nM"), rank.alias("family_rank"))
+
+
 def write_submissions(subs: DataFrame, runs: DataFrame, root: str) -> DataFrame:
     """Write each run's submission CSV (``ID, ASK1_IC50_nM`` in row order, with header).
 
@@ -156,3 +220,24 @@ PREDICTION_SPREAD_SQL = ("SELECT run_id, row_id, count(*) AS n_preds, min(pred)
 FOLD_PREDICTIONS_NM_SQL = "SELECT run_id, fold, row_id, pow(10.0, 9 - pred) AS ic50_nM FROM fold_predictions"
 
 GENERATED_IDS_SQL = "SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS ID FROM candidates"
+
+CANDIDATE_INTERVALS_SQL = (f"WITH s AS ({ENSEMBLE_MEANS_SQL}), e AS (SELECT run_id, abs(pIC50_true - pIC50_oof) AS e "
+                           f"FROM ({OUT_OF_FOLD_SQL}) WHERE pIC50_oof IS NOT NULL), "
+                           "o AS (SELECT run_id, e, row_number() OVER (PARTITION BY run_id ORDER BY e) AS i, "
+                           "count(*) OVER (PARTITION BY run_id) AS n FROM e), "
+                           "w AS (SELECT run_id, e AS w FROM o WHERE i = (9 * (n + 1) + 9) // 10), "
+                           "runs AS (SELECT DISTINCT run_id FROM fold_predictions) "
+                           "SELECT runs.run_id, c.row_id, c.ID, pow(10.0, 9 - pIC50_mean) AS ASK1_IC50_nM, "
+                           "pow(10.0, 9 - pIC50_mean - w) AS low_nM, pow(10.0, 9 - pIC50_mean + w) AS high_nM "
+                           "FROM runs CROSS JOIN candidates c LEFT JOIN s ON s.run_id = runs.run_id AND s.row_id = c.row_id "
+                           "LEFT JOIN w ON w.run_id = runs.run_id")
+
+DIVERSE_SHORTLIST_SQL = (f"WITH s AS ({ENSEMBLE_MEANS_SQL}), "
+                         "lk AS (SELECT raw, min(canonical) AS canonical, min(scaffold) AS scaffold FROM structure_lookup GROUP BY raw), "
+                         "c AS (SELECT c.row_id, c.ID, l.canonical, coalesce(f.scaffold, 'NONE') AS scaffold FROM candidates c "
+                         "JOIN lk l ON l.raw = c.Smiles LEFT JOIN lk f ON f.raw = l.canonical), "
+                         "r AS (SELECT s.run_id, c.*, s.pIC50_mean AS m, count(DISTINCT c.canonical) OVER w AS n_molecules, "
+                         "row_number() OVER (w ORDER BY s.pIC50_mean DESC, c.row_id) AS i FROM s JOIN c USING (row_id) "
+                         "WHERE s.pIC50_mean IS NOT NULL WINDOW w AS (PARTITION BY s.run_id, c.scaffold)) "
+                         "SELECT run_id, scaffold, n_molecules, row_id, ID, canonical AS Smiles, pow(10.0, 9 - m) AS ASK1_IC50_nM, "
+                         "rank() OVER (PARTITION BY run_id ORDER BY m DESC) AS family_rank FROM r WHERE i = 1")

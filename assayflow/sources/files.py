@@ -30,6 +30,8 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     So ``path`` exists only once it is complete; what an interrupted attempt
     leaves has a name of its own and does not block the next one.
     """
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
     attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
     write(attempt)
     fs, source = _fs_path(spark, attempt)
@@ -37,6 +39,12 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise FileExistsError(f"{path} already exists")
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, in order; none if it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """Size and time of the last change of a stored table; changes when its files do."""
     fs, hpath = _fs_path(spark, path)

@@ -12,9 +12,10 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Declared schemas of the stored tables.  Readers cast to these types so a
+# Declared schemas of the stored tables.  Files are read with these types, so a
 # job never depends on what a file happened to infer.
 SCHEMAS: dict[str, T.StructType] = {
     "potency_log": T.StructType([
@@ -105,12 +106,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read one stored table, keeping only ``columns`` (all when None).
 
-    Columns are checked by exact name and cast to the declared type, so a
-    later ``select`` prunes the Parquet scan to exactly these columns.
+    Columns are checked by exact name; then the files are read with the
+    declared types, and the scan touches exactly these columns.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    wanted = list(columns) if columns is not None else list(df.columns)
-    require_columns(df, wanted, name)
-    schema = SCHEMAS.get(name)
-    types = {f.name: f.dataType for f in schema.fields} if schema else {}
-    return df.select([df[c].cast(types[c]).alias(c) if c in types else df[c] for c in wanted])
+    path = table_path(tables_dir, name)
+    stored = spark.read.parquet(path)
+    wanted = list(columns) if columns is not None else list(stored.columns)
+    require_columns(stored, wanted, name)
+    declared = SCHEMAS.get(name, stored.schema)
+    fields = [declared[c] if c in declared.names else stored.schema[c] for c in wanted]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
+def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ("Smiles",)) -> DataFrame:
+    """Headed CSV files as text columns, plus ``file_order``, which sorts rows as they stand in the files.
+
+    Quoted fields may hold commas, quotes (doubled) and line breaks.  Since a
+    line break need not end a row, each file is read by one task: deliver
+    large exports as several files.  Several files follow each other by name.
+    """
+    df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    require_columns(df, required, path)
+    return df.withColumn("file_order", F.struct("_metadata.file_path", F.monotonically_increasing_id()))

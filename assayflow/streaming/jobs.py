@@ -29,6 +29,7 @@ from assayflow.functions.numeric import pic50_to_ic50
 from assayflow.operators.curate import activity, in_label_range, rejection_reason
 from assayflow.operators.epochs import best_entries
 from assayflow.operators.structures import resolve
+from assayflow.plans.scoring import once_per_run
 
 BATCH_COL = "_batch"
 ATTEMPT_COL = "_attempt"
@@ -133,11 +134,10 @@ def submission_stream(stream: DataFrame, runs: DataFrame, target: str, checkpoin
     return _start(agg, checkpoint, once, "update", _upsert_sink(target, finish))
 
 
-def final_submission(spark: SparkSession, target: str, candidates: DataFrame, run_ids: list[int]) -> DataFrame:
-    """Every candidate row of every scored run, with the emitted value where its folds completed."""
+def final_submission(spark: SparkSession, target: str, candidates: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every candidate row once per ``run_id`` of ``scored``, with the emitted value where its folds completed."""
     emitted = read_upsert_log(spark, target, ["run_id", "row_id"])
-    per_run = candidates.select("row_id", "ID").withColumn(
-        "run_id", F.explode(F.array(*[F.lit(r).cast("bigint") for r in run_ids])))
+    per_run = once_per_run(candidates.select("row_id", "ID"), scored)
     return (per_run.join(emitted.select("run_id", "row_id", "ASK1_IC50_nM"), ["run_id", "row_id"], "left")
             .select("run_id", "row_id", "ID", "ASK1_IC50_nM"))
 

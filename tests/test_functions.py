@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.metrics import metric_columns, metric_partials
 from assayflow.functions.numeric import ic50_to_pic50, parse_number, pic50_to_ic50
-from assayflow.functions.tokens import encode, token_count, tokens, vocabulary_map
+from assayflow.functions.tokens import token_count, tokens
+from assayflow.operators.encode import encode_with_vocabulary
 from assayflow.operators.bins import label_bins
 from assayflow.operators.epochs import best_entries, snapped_epoch
 
@@ -51,10 +52,10 @@ def test_tokens_and_counts(spark):
 
 
 def test_encode_truncates_and_pads(spark):
-    vocab = vocabulary_map([("1", 4), ("C", 5), ("Cl", 6), ("O", 7), ("[nH]", 8), ("c", 9)])
-    df = spark.createDataFrame([("ClCc1cc[nH]c1",), ("CO",), ("CX",), (None,)], "s string")
-    ids, mask = encode("s", vocab, max_len=6)
-    rows = df.select(ids.alias("i"), mask.alias("m")).collect()
+    vocab = spark.createDataFrame([("1", 4), ("C", 5), ("Cl", 6), ("O", 7), ("[nH]", 8), ("c", 9)], "token string, token_id int")
+    df = spark.createDataFrame([(0, "ClCc1cc[nH]c1"), (1, "CO"), (2, "CX"), (3, None)], "k int, s string")
+    rows = (encode_with_vocabulary(df, vocab, "s", max_len=6).orderBy("k")
+            .selectExpr("input_ids AS i", "attention_mask AS m").collect())
     assert rows[0].i == [0, 6, 5, 9, 4, 2] and rows[0].m == [1] * 6
     assert rows[1].i == [0, 5, 7, 2, 1, 1] and rows[1].m == [1, 1, 1, 1, 0, 0]
     assert rows[2].i == [0, 5, 3, 2, 1, 1]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayflow.operators.curate import activity, curate
+from assayflow.operators.encode import build_vocabulary, encode_with_vocabulary
 from assayflow.operators.folds import assign_folds, deal_folds, family_table
 from assayflow.operators.ids import with_positions
 from assayflow.operators.structures import clean_lookup
@@ -118,7 +119,7 @@ def test_ensemble_is_geometric_in_nm(spark):
                                   "run_id long, fold int, row_id long, pred double")
     runs = spark.createDataFrame([(1, 2)], "run_id long, n_folds int")
     cands = spark.createDataFrame([(0, "X"), (1, "X"), (2, None)], "row_id long, ID string")
-    subs = {r.row_id: r for r in submission_rows(cands, ensemble(preds, runs), [1]).collect()}
+    subs = {r.row_id: r for r in submission_rows(cands, ensemble(preds, runs), runs).collect()}
     assert round(subs[0].ASK1_IC50_nM, 6) == 100.0
     assert subs[1].ASK1_IC50_nM is None and subs[2].ASK1_IC50_nM is None and len(subs) == 3
 
@@ -135,17 +136,23 @@ def test_merge_is_idempotent(spark, sf001):
     assert as_set(once) == as_set(after) == as_set(twice)
 
 
-def test_large_vocabulary_join_path_matches_inline(spark, monkeypatch):
-    from assayflow.operators import encode as enc
-    df = spark.createDataFrame([(1, "ClCc1cc[nH]c1"), (2, "CO"), (3, ""), (4, None)], "k long, s string")
-    vocab = enc.build_vocabulary(df.filter(F.col("k") < 3), smiles="s")
-    inline = {r.k: (r.input_ids, r.attention_mask) for r in
-              enc.encode_with_vocabulary(df, vocab, smiles="s", max_len=8, key="k").collect()}
-    monkeypatch.setattr(enc, "MAX_INLINE_VOCABULARY", 2)
-    joined = {r.k: (r.input_ids, r.attention_mask) for r in
-              enc.encode_with_vocabulary(df, vocab, smiles="s", max_len=8, key="k").collect()}
-    assert inline == joined
-    assert inline[3] == ([0, 2, 1, 1, 1, 1, 1, 1], [1, 1, 0, 0, 0, 0, 0, 0]) and inline[4] == (None, None)
+def test_encoding_repeats_empty_and_missing_texts(spark):
+    df = spark.createDataFrame([(1, "ClCc1cc[nH]c1"), (2, "CO"), (3, ""), (4, None), (2, "CO"), (5, "N")], "k long, s string")
+    vocab = build_vocabulary(df.filter(F.col("k") < 3), smiles="s")  # 1 C Cl O [nH] c
+    rows = encode_with_vocabulary(df, vocab, smiles="s", max_len=8).collect()
+    got = {r.k: (r.input_ids, r.attention_mask) for r in rows}
+    assert len(rows) == 6
+    assert got[1] == ([0, 6, 5, 9, 4, 9, 9, 2], [1] * 8)
+    assert got[2] == ([0, 5, 7, 2, 1, 1, 1, 1], [1, 1, 1, 1, 0, 0, 0, 0])
+    assert got[3] == ([0, 2, 1, 1, 1, 1, 1, 1], [1, 1, 0, 0, 0, 0, 0, 0]) and got[4] == (None, None)
+    assert got[5][0] == [0, 3, 2, 1, 1, 1, 1, 1]
+
+
+def test_error_width_is_the_order_statistic_with_ties(spark):
+    # Run 1: 19 errors, so k = 18; run 2: 9 errors, k = 9; run 3: 8 errors, k = 9 exceeds them.
+    errors = [(1, 0.5)] * 17 + [(1, 0.50001), (1, float("inf"))] + [(2, i / 1000) for i in range(9)] + [(3, 1.0)] * 8
+    got = scoring.error_widths(spark.createDataFrame(errors, "run_id long, error double")).collect()
+    assert sorted(map(tuple, got)) == [(1, 0.50001), (2, 0.008)]
 
 
 def test_folds_even_out_bins_over_hundreds_of_families(spark):

@@ -13,18 +13,62 @@ from pyspark.sql import functions as F
 from assayflow.functions.tokens import token_count
 from assayflow.operators.models import featurize, load_fold_model, staged_predictions
 from assayflow.operators.structures import clean_lookup, resolve
-from assayflow.plans import curation, encoding, evaluation, models, scoring, splits
+from assayflow.plans import curation, encoding, evaluation, intake, models, scoring, splits, stores
 from assayflow.streaming import jobs
 
 
-def test_typed_table_write_is_repeatable(spark, sf001, workdir):
-    typed = curation.typed_measurements(spark, sf001)
+def test_typed_table_load_restarts_and_then_stays(spark, odd, workdir):
     path = os.path.join(workdir, "typed")
-    typed.write.mode("overwrite").parquet(path)
-    typed.write.mode("overwrite").parquet(path)
-    back = spark.read.parquet(path)
-    assert back.count() == back.select("record_id").distinct().count() == \
-        spark.read.parquet(f"{sf001}/potency_log.parquet").select("record_id").distinct().count()
+    os.makedirs(f"{path}.attempt-1")  # what a stopped load leaves
+    first = stores.ingest(spark, odd, path)
+    files = sorted(os.listdir(path))
+    again = stores.ingest(spark, odd, path)
+    assert sorted(os.listdir(path)) == files
+    assert again.count() == first.select("record_id").distinct().count() == \
+        spark.read.parquet(f"{odd}/potency_log.parquet").select("record_id").distinct().count()
+
+
+def test_stored_labels_merge_once(spark, workdir):
+    label = "Smiles string, pIC50 double"
+    change = "Smiles string, pIC50_before double, pIC50_after double, change string"
+    stores.write_curated(spark.createDataFrame([("N", 7.0), ("C", 6.0)], label), f"{workdir}/labels/00000001")
+    changes = spark.createDataFrame([("C", 6.0, 6.5, "update"), ("O", None, 9.0, "insert")], change)
+    for _ in range(2):
+        merged = stores.merge_stored(changes, f"{workdir}/labels")
+        assert [tuple(r) for r in merged.orderBy("Smiles").collect()] == [("C", 6.5), ("N", 7.0), ("O", 9.0)]
+    assert sorted(os.listdir(f"{workdir}/labels")) == ["00000001", "00000002"]
+
+
+def test_fold_metrics_have_one_file_per_run(spark, workdir):
+    rows = spark.createDataFrame([(r, f, f / 4) for r in (1, 2, 3) for f in (2, 1)], "run_id long, fold int, eval_score double")
+    stores.write_fold_metrics(rows, f"{workdir}/metrics")
+    for run in (1, 2, 3):
+        (name,) = [n for n in os.listdir(f"{workdir}/metrics/run_id={run}") if n.startswith("part-")]
+        with open(f"{workdir}/metrics/run_id={run}/{name}") as lines:
+            assert lines.read() == "fold,eval_score\n1,0.25\n2,0.5\n"
+
+
+def test_csv_candidates_keep_their_rows_and_get_labels(spark, workdir):
+    # Made-up files: quoted commas, quotes and line breaks, in two files that follow each other by name.
+    def write(name, text):
+        os.makedirs(os.path.dirname(f"{workdir}/{name}"), exist_ok=True)
+        with open(f"{workdir}/{name}", "w", newline="") as out:
+            out.write(text)
+        return f"{workdir}/{name}"
+    log = write("log.csv", 'record_id,Smiles,pIC50,comment\n1,CO,7,"a, ""b""\nc"\n1,CO,7,"a, ""b""\nc"\n2,OC,8,\n3,NA,9,\n')
+    nm = write("nm.csv", "Smiles,ic50_nM\nCO,1\nCO,1\n")
+    write("cands/a.csv", 'Smiles,library\nCO,"x\ny"\n CO,z\nNA,z\n')
+    write("cands/b.csv", "Smiles,library\n,z\nOC,z\nN,z\n")
+    lookup = clean_lookup(spark.createDataFrame([("CO", "CO", ""), ("OC", "CO", ""), ("NA", "NA", ""), ("N", "N", "")],
+                                                "raw string, canonical string, scaffold string"))
+    got = intake.labelled_candidates(spark, [log, nm], f"{workdir}/cands", lookup).orderBy("ID").collect()
+    assert [tuple(r) for r in got] == [(0, "CO", 8.5), (1, None, None), (2, None, None), (3, None, None),
+                                       (4, "CO", 8.5), (5, "N", None)]
+    own = write("own.csv", "ID,Smiles\nT7,N\nT7,CO\n")
+    kept = intake.labelled_candidates(spark, [log], own, lookup).orderBy("Smiles").collect()
+    assert [tuple(r) for r in kept] == [("T7", "CO", 7.5), ("T7", "N", None)]
+    with pytest.raises(ValueError):
+        intake.csv_measurements(spark, write("case.csv", "smiles,pIC50\nC,7\n"))
 
 
 def test_split_is_stored_by_fold(spark, sf001, workdir):
@@ -161,11 +205,11 @@ def test_half_written_outputs_do_not_block_a_restart(spark, sf0001, workdir):
 
 
 def test_curated_table_is_stored_in_order(spark, sf0001, workdir):
-    curation.write_curated(curation.curated_labels(spark, sf0001), f"{workdir}/curated")
+    stores.write_curated(curation.curated_labels(spark, sf0001), f"{workdir}/curated")
     stored = [r.Smiles for r in spark.read.parquet(f"{workdir}/curated").collect()]
     assert stored == sorted(stored) and stored
     with pytest.raises(Exception, match="exists"):
-        curation.write_curated(curation.curated_labels(spark, sf0001), f"{workdir}/curated")
+        stores.write_curated(curation.curated_labels(spark, sf0001), f"{workdir}/curated")
 
 
 def test_jobs_that_read_only_families_check_the_lookup(spark, sf0001, workdir):
