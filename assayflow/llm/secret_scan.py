@@ -28,7 +28,7 @@ PATTERNS = {
     "assign": ASSIGNED,
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"(?<![0-9a-f])[0-9a-f]{16,}",
-    "random": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])",
+    "random": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])",
 }
 BASE = ("assign", "access", "hex")
 

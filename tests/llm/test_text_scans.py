@@ -90,6 +90,16 @@ def test_randomness_tells_keys_from_words(spark):
     assert len(found & set(keys)) >= 18 and not found & set(words)
 
 
+def test_values_after_an_equals_sign_are_tested(spark):
+    # Credentials are made up.
+    value = [hashlib.sha256(bytes([i])).hexdigest().upper() for i in range(3)]
+    texts = {1: f"AWS_SECRET_ACCESS_KEY={value[0]}", 2: f"PRIVATE_KEY={value[1]}\n", 3: f"https://example.com/a?sig={value[2]}&x=1"}
+    found = secret_scan.spans(docs(spark, texts)).where("kind = 'random'").collect()
+    assert set(value) <= {r.found for r in found}
+    listed = secret_scan.find_secrets(docs(spark, texts)).collect()
+    assert [[s.kind for s in r.secrets] for r in listed] == [["random"]] * 3
+
+
 def test_licence_rules_need_their_sentences_in_order(spark):
     apache = ['Licensed under the Apache License, Version 2.0 (the "License");', "you may not use this file except in compliance with the License."]
     texts = {1: "Some text.\nReleased under the MIT License.\nMore.", 2: "\n".join(apache), 3: "\n".join(apache[::-1]), 4: None, 5: "",
