@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +92,21 @@ def test_randomness_tells_keys_from_words(spark):
     assert len(found & set(keys)) >= 18 and not found & set(words)
 
 
+def test_few_short_keys_among_many_ordinary_tokens(spark):
+    # Keys and names are made up.
+    pick, letters = random.Random(5), string.ascii_letters + string.digits
+    keys = {"".join(pick.choice(letters) for _ in range(n)) for n in (20, 40) for _ in range(12)}
+    said = "the station reported its annual measurements of river water quality and several committees discussed further improvements to public transport between northern towns".split()
+    join = [lambda w: "-".join(w), lambda w: "/".join(w), lambda w: "_".join(w).upper(), lambda w: "".join(x.title() for x in w), "".join]
+    names = {join[i % 5](pick.choices(said, k=pick.randint(3, 7))) for i in range(6000)}
+    names = {n for n in names if len(n) >= 20}
+    path = "/shared/reports/annual/river-water-quality"
+    tokens = spark.createDataFrame([(t,) for t in [*keys, *names, *[path] * 3000]], "found string")
+    found = {r.found for r in secret_scan.random_tokens(tokens).collect()}
+    assert {k for k in keys if len(k) == 40} <= found
+    assert len([k for k in found & keys if len(k) == 20]) >= 4 and len(found - keys) <= 2
+
+
 def test_values_after_an_equals_sign_are_tested(spark):
     # Credentials are made up.
     value = [hashlib.sha256(bytes([i])).hexdigest().upper() for i in range(3)]
