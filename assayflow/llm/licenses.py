@@ -1,13 +1,15 @@
 """Recognise licences in text from their sentences.
 
-Texts are cut into sentences, which are normalised and looked up among known
-licence sentences.  A licence is found where the identifiers of a rule follow
-each other, in order, among the document's known sentences.
+Known licence sentences are searched for wherever a sentence or line starts.
+They may be wrapped over lines, also behind comment marks, but not over blank
+lines.  A licence is found where the identifiers of a rule follow each other, in
+order, among the document's known sentences.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,18 @@ from pyspark.sql import functions as F
 from assayflow.llm.text import documents
 
 # Rules: a licence and the sentences that state it, in order.  The wording is
-# that of the public licence texts and of their customary notices.
+# that of the public licence texts and of their customary notices.  ANYNAME
+# stands for the name of a holder.
+_BSD = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."]
+_BSD_ADVERTISING = "All advertising materials mentioning features or use of this software must display the following acknowledgement:"
+_BSD_NAMES = "Neither the name of ANYNAME may be used to endorse or promote products derived from this software without specific prior written permission."
+_BSD_END = "This software is provided by ANYNAME \"as is\" and any express or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed."
+_FREE = "you can redistribute it and/or modify it under the terms of the GNU"
+_BY_FSF = "as published by the Free Software Foundation"
+_LATER = "of the License, or (at your option) any later version."
+
 RULES = [
     ("MIT", ["Released under the MIT License."]),
     ("MIT", ["Licensed under the MIT License."]),
@@ -40,11 +53,42 @@ RULES = [
     ("CC-BY-4.0", ["This work is licensed under a Creative Commons Attribution 4.0 International License."]),
     ("CC0-1.0", ["SPDX-License-Identifier: CC0-1.0"]),
     ("MPL-2.0", ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."]),
+    ("MPL-2.0", ["SPDX-License-Identifier: MPL-2.0"]),
+    ("MPL-2.0", ["Mozilla Public License Version 2.0"]),
+    ("Apache-2.0", ["Apache License Version 2.0, January 2004"]),
+    ("BSD-2-Clause", [*_BSD, _BSD_END]),
+    ("BSD-3-Clause", [*_BSD, _BSD_NAMES]),
+    ("BSD-4-Clause", [*_BSD, _BSD_ADVERTISING]),
+    *[("ISC", [f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."])
+      for both in ("and/or", "and")],
+    ("ISC", ["SPDX-License-Identifier: ISC"]),
+    ("Unlicense", ["This is free and unencumbered software released into the public domain."]),
+    ("Unlicense", ["SPDX-License-Identifier: Unlicense"]),
+    ("GPL-2.0", ["GNU General Public License Version 2, June 1991"]),
+    ("GPL-3.0", ["GNU General Public License Version 3, 29 June 2007"]),
+    ("LGPL-2.1", ["GNU Lesser General Public License Version 2.1, February 1999"]),
+    ("LGPL-3.0", ["GNU Lesser General Public License Version 3, 29 June 2007"]),
+    ("AGPL-3.0", ["GNU Affero General Public License Version 3, 19 November 2007"]),
+    ("GPL-2.0-or-later", [f"{_FREE} General Public License {_BY_FSF};", f"either version 2 {_LATER}"]),
+    ("GPL-2.0-only", [f"{_FREE} General Public License {_BY_FSF};", "version 2 of the License."]),
+    ("GPL-2.0-only", [f"{_FREE} General Public License version 2 {_BY_FSF}."]),
+    ("LGPL-2.1-or-later", [f"{_FREE} Lesser General Public License {_BY_FSF};", f"either version 2.1 {_LATER}"]),
+    ("LGPL-3.0-or-later", [f"{_FREE} Lesser General Public License {_BY_FSF}, either version 3 {_LATER}"]),
+    ("AGPL-3.0-or-later", [f"{_FREE} Affero General Public License {_BY_FSF}, either version 3 {_LATER}"]),
+    *[(f"{name}-{range_}", [f"SPDX-License-Identifier: {name}-{range_}"])
+      for name in ("GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for range_ in ("only", "or-later")],
 ]
 
-# A sentence ends at a line break that another sentence's start or end implies,
-# or at closing punctuation before white space.
+# Sentences of the rules end at closing punctuation before white space.
 SENTENCE_GAP = r"(?<=[.!?;:])\s+|\s*\n\s*"
+_MARKS = r"[^A-Za-z0-9\n]"
+# A line break with the comment mark of the next line.
+_NEXT_LINE = rf"\n{_MARKS}*+(?:(?:dnl|rem)\b{_MARKS}*+)?+"
+# What stands between the words of one sentence, and what before and behind it.
+WORD_GAP = rf"(?!{_MARKS}*[.!?;:]\s)(?:{_MARKS}++(?:{_NEXT_LINE})?+|{_NEXT_LINE})"
+STARTS = rf"(?:\A|[.!?;:]\s|\n){_MARKS}*+(?:(?:dnl|rem)\b{_MARKS}*+)?+"
+ENDS = rf"(?={_MARKS}*+(?:\n|\z)|{_MARKS}*?[.!?;:]\s)"
+ANY_NAME = "anyname"
 
 
 def normal(sentence: str) -> str:
@@ -63,6 +107,18 @@ def known_sentences(rules=RULES) -> tuple[dict[str, int], list[tuple[str, list[i
     return ids, [(name, [ids[s] for s in sentences]) for name, sentences in cut]
 
 
+def sentence_pattern(sentences) -> str:
+    """A pattern whose first group is any of the normalised ``sentences`` in a text, the longest that fits."""
+    spelled = [WORD_GAP.join(s.split()).replace(ANY_NAME, r"[\s\S]{1,200}?") for s in sorted(sentences, key=len, reverse=True)]
+    return f"(?i){STARTS}({'|'.join(spelled)}){ENDS}"
+
+
+def _with_any_name(plain: Callable[[Column], Column], known: str) -> Callable[[Column], Column]:
+    """``plain``, with the name in the sentence ``known`` replaced by its placeholder."""
+    before, after = known.split(ANY_NAME)
+    return lambda s: F.regexp_replace(plain(s), f"^{before}.+{after}$", known)
+
+
 def find_licenses(docs: DataFrame, rules=RULES, text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` in a struct ``row``, ``sentence_ids`` and the sorted distinct ``licenses``.
 
@@ -76,14 +132,14 @@ def find_licenses(docs: DataFrame, rules=RULES, text_col: str = "text") -> DataF
         return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                            none.cast("array<int>").alias("sentence_ids"), none.cast("array<string>").alias("licenses"))
     lookup = F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])
-    lengths = sorted({len(s) for s in ids})
-    # The rules' own first words rule out nearly all sentences before they are normalised.
-    starts = "|".join(sorted({s.split()[0] for s in ids}))
     text = F.coalesce(docs[text_col], F.lit(""))
-    likely = F.filter(F.split(text, SENTENCE_GAP),
-                      lambda s: (F.length(s) >= lengths[0]) & s.rlike(rf"(?i)^[^a-z0-9]*({starts})(?![a-z0-9])"))
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
-    known = F.filter(F.transform(likely, lambda s: F.try_element_at(lookup, plain(s))), lambda i: i.isNotNull())
+    one_line = lambda s: F.regexp_replace(s, f"(?i){_NEXT_LINE}", " ")
+    plain = lambda s: F.trim(F.regexp_replace(F.lower(one_line(s)), "[^a-z0-9]+", " "))
+    for sentence in ids:
+        if ANY_NAME in sentence.split():
+            plain = _with_any_name(plain, sentence)
+    found = F.regexp_extract_all(text, F.lit(sentence_pattern(ids)), F.lit(1))
+    known = F.filter(F.transform(found, lambda s: F.try_element_at(lookup, plain(s))), lambda i: i.isNotNull())
     spelled = F.concat(F.lit(","), F.array_join("sentence_ids", ","), F.lit(","))
 
     def rule(name: str, sequence: list[int]) -> Column:

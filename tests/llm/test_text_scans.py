@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import string
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,18 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert [r.licenses for r in licenses.find_licenses(docs(spark, {1: "x"}), rules=[]).collect()] == [[]]
 
 
+def test_licence_sentences_wrapped_over_lines(spark):
+    spelled = {}
+    for name, sentences in licenses.RULES:
+        spelled.setdefault(name, []).append(" ".join(sentences).replace("ANYNAME", "Example Labs Inc. and its contributors"))
+    wrapped = [(name, mark + f"\n{mark}".join(textwrap.wrap(text, 60))) for name, texts in spelled.items() for text in texts for mark in ("", " * ", "# ", ";; ", "dnl ")]
+    found = {r.row.doc_id: r.licenses for r in licenses.find_licenses(docs(spark, dict(enumerate(t for _, t in wrapped)))).collect()}
+    assert [(n, t) for i, (n, t) in enumerate(wrapped) if found[i] != [n]] == []
+    others = {1: "Copyright Example Labs\nLicensed under the MIT License\nAll rights reserved", 2: "Licensed under\n\nthe MIT License.", 3: "Not licensed under the MIT License."}
+    found = {r.row.doc_id: r.licenses for r in licenses.find_licenses(docs(spark, others)).collect()}
+    assert found == {1: ["MIT"], 2: [], 3: []}
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 365, 1000])
 def test_permutation_is_one_to_one_and_reversible(size):
     new = [pseudonyms.permute(i, size, KEY) for i in range(size)]
