@@ -1,7 +1,7 @@
 """Replace personal data by pseudonyms of the same format.
 
-Card numbers, phone numbers, network addresses, social security numbers, dates
-and the local parts of mail addresses are checked for validity and then sent
+Bank accounts, card numbers, phone numbers, network addresses, social security
+numbers, dates and the local parts of mail addresses are checked for validity and then sent
 through a keyed permutation of all values of their format.  Equal values get
 equal pseudonyms in every document, different values different ones, and the
 key's owner can reverse them.
@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 import secrets
+from bisect import bisect
 from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,14 @@ ROUNDS = 8
 _FIRST_DAY, _DAYS = date(1900, 1, 1), 73_049  # to 2099-12-31
 
 
+# Length of a bank account number (IBAN) by country.
+_ACCOUNTS = {country: int(part[:2]) for part in (
+    "15NO 16BE 18DK,FI,FO,GL,NL,SD 19MK,SI 20AT,BA,EE,KZ,LT,LU,XK,MN 21CH,HR,LI,LV 22BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23AE,GI,IL,IQ,OM,SO,TL 24AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25LY,PT,ST 26IS,TR 27BI,DJ,FR,GR,IT,MC,MR,SM "
+    "28AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29BR,EG,PS,QA,UA 30JO,KW,MU,YE 31MT,SC 32LC 33RU").split() for country in part[2:].split(",")}
+_COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
+
+
 def permute(value: int, size: int, key: bytes, reverse: bool = False) -> int:
     """A keyed permutation of 0 .. size - 1: a Feistel network on the next even number of bits, walked until it lands inside."""
     half = max(1, -(-(size - 1).bit_length() // 2))
@@ -69,7 +79,29 @@ def _card(found: str, change) -> str | None:
 
 
 def _phone(found: str, change) -> str:
-    return _digits(found, 1 if found.startswith("+1") else 0, change)
+    """The country code stays."""
+    return _digits(found, len(re.sub("[^0-9]", "", found)) - 10, change)
+
+
+def _foreign_phone(found: str, change) -> str:
+    digits = re.sub("[^0-9]", "", found)
+    prefix = 0 if found[0] == "+" else 2
+    return _digits(found, prefix + len(re.match(_COUNTRY_CODE, digits[prefix:])[0]), change)
+
+
+def _account(found: str, change) -> str | None:
+    """Permute the account, and give it the check number that belongs to it."""
+    places = [i for i, c in enumerate(found) if c != " "]
+    length = _ACCOUNTS.get(found[:2], 99)
+    if len(places) < length or found[places[length - 1] + 1:][:1].strip():
+        return None
+    account, rest = "".join(found[i] for i in places[4:length]), found[places[length - 1] + 1:]
+    check = lambda a: f"{98 - int(''.join(str(int(c, 36)) for c in a + found[:2] + '00')) % 97:02}"
+    if check(account) != found[2:4]:
+        return None
+    new = _characters(account, change)
+    filled = iter(check(new) + new)
+    return found[:2] + "".join(c if c == " " else next(filled) for c in found[2:places[length - 1] + 1]) + rest
 
 
 def _security_number(found: str, change) -> str | None:
@@ -89,43 +121,71 @@ def _address(found: str, change) -> str | None:
     return ".".join(map(str, change(int.from_bytes(bytes(parts)), 1 << 32).to_bytes(4)))
 
 
-def _day(found: str, change) -> str | None:
-    year_first = found[4] in "-/."
-    numbers = list(map(int, re.split("[-/.]", found)))
-    order = (0, 1, 2) if year_first else (2, 0, 1) if "/" in found else (2, 1, 0)
+def _long_address(found: str, change) -> str | None:
     try:
-        number = (date(*(numbers[i] for i in order)) - _FIRST_DAY).days
+        value = int(IPv6Address(found))
     except ValueError:
         return None
-    if not 0 <= number < _DAYS:
+    if not re.search("[0-9]", found):
         return None
-    new = _FIRST_DAY + timedelta(change(number, _DAYS))
-    parts = dict(zip(order, (f"{new.year:04}", f"{new.month:02}", f"{new.day:02}")))
-    return _refill(found, "".join(parts[i] for i in range(3)))
+    new = str(IPv6Address(change(value, 1 << 128)))
+    return new.upper() if re.search("[A-F]", found) else new
 
 
-def _mail(found: str, change) -> str:
-    """Permute letters among letters and digits among digits in the part before the @."""
-    local, at, domain = found.partition("@")
-    sets = [next((s for s in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789") if c in s), c) for c in local]
+def _day(found: str, change) -> str | None:
+    """Dates with slashes are read month first, others day first, and the other way round where only that is a date."""
+    numbers = list(map(int, re.split("[-/.]", found)))
+    usual = [(0, 1, 2)] if found[4] in "-/." else [(2, 0, 1), (2, 1, 0)] if "/" in found else [(2, 1, 0), (2, 0, 1)]
+    for swapped, order in enumerate(usual):
+        try:
+            number = (date(*(numbers[i] for i in order)) - _FIRST_DAY).days
+        except ValueError:
+            continue
+        if not 0 <= number < _DAYS:
+            return None
+        while True:
+            number = change(number, _DAYS)
+            new = _FIRST_DAY + timedelta(number)
+            # The pseudonym of a swapped date has to be read swapped, too.
+            if not swapped or new.day > 12:
+                break
+        parts = dict(zip(order, (f"{new.year:04}", f"{new.month:02}", f"{new.day:02}")))
+        return _refill(found, "".join(parts[i] for i in range(3)))
+    return None
+
+
+def _characters(text: str, change) -> str:
+    """Permute letters among letters and digits among digits."""
+    sets = [next((s for s in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789") if c in s), c) for c in text]
     value, size = 0, 1
-    for c, s in zip(local, sets):
+    for c, s in zip(text, sets):
         value, size = value * len(s) + s.index(c), size * len(s)
     value, new = change(value, size), []
     for s in reversed(sets):
         value, place = divmod(value, len(s))
         new.append(s[place])
-    return "".join(reversed(new)) + at + domain
+    return "".join(reversed(new))
 
 
-# Tried in this order at each place of a text.
+def _mail(found: str, change) -> str:
+    """Only the part before the @ changes."""
+    local, at, domain = found.partition("@")
+    return _characters(local, change) + at + domain
+
+
+# Where matches overlap, the kind that comes first here counts.
 KINDS: dict[str, tuple[str, Callable]] = {
     "mail": (r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
+    "account": (r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _account),
     "card": (r"(?<![\w.+-])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})(?![\w-])", _card),
-    "phone": (r"(?:(?<![\w+])\+?1[ .-]?)?(?:\([0-9]{3}\) ?|(?<![\w.-])[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?!\w)", _phone),
+    "phone": (r"(?:(?<![\w+])\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
+              r"|(?:(?<![\w.+-])1[ .-]?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}"
+              r"|(?<![\w.+-])(?:1[ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})(?!\w)", _phone),
+    "foreign_phone": (r"(?:(?<![\w+])\+|(?<![\w.+-])(?<![0-9] )00(?=[0-9]{1,3}[ -]))[2-9](?:[ ./-]?\(?[0-9]\)?){6,13}(?!\w)", _foreign_phone),
     "security_number": (r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _security_number),
     "address": (r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])", _address),
-    "date": (r"(?<![\w./-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([/.])[0-9]{2}\2[0-9]{4})(?![\w/-]|\.[0-9])", _day),
+    "long_address": (r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]|\.[0-9])", _long_address),
+    "date": (r"(?<![\w./-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![\w/-]|\.[0-9])", _day),
 }
 
 
@@ -133,20 +193,25 @@ def pseudonymise(text: str | None, key: bytes, reverse: bool = False) -> tuple[s
     """The text with pseudonyms, and how many values were replaced; null stays null."""
     if not text:
         return text, 0
-    total = 0
+    taken: list[tuple[int, int, str]] = []
     for kind, (pattern, renew) in KINDS.items():
         if kind == "mail" and "@" not in text:
             continue
-        change = partial(permute, key=blake2b(kind.encode(), key=key).digest(), reverse=reverse)
-
-        def replaced(match: re.Match) -> str:
-            nonlocal total
-            new = renew(match[0], change)
-            total += new is not None
-            return match[0] if new is None else new
-
-        text = re.sub(pattern, replaced, text)
-    return text, total
+        change = partial(permute, key=blake2b(kind.removeprefix("foreign_").encode(), key=key).digest(), reverse=reverse)
+        added = []
+        for match in re.finditer(pattern, text):
+            start, end = match.span()
+            after = bisect(taken, start, key=lambda t: t[0])
+            if (after and taken[after - 1][1] > start) or (after < len(taken) and taken[after][0] < end):
+                continue
+            if (new := renew(match[0], change)) is not None:
+                added.append((start, end, new))
+        taken = sorted(taken + added)
+    pieces, at = [], 0
+    for start, end, new in taken:
+        pieces += text[at:start], new
+        at = end
+    return "".join(pieces) + text[at:], len(taken)
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:

@@ -161,6 +161,24 @@ def test_pseudonyms_keep_formats_links_and_other_text(spark):
     assert sorted((r.row.doc_id, r.text or "", r.n_replaced) for r in rows) == [(1, new, 10), (2, new, 10), (3, "", 0), (4, "", 0), (4, "", 0)]
 
 
+# Personal data is made up: 555 numbers, documentation addresses and sample accounts.
+@pytest.mark.parametrize("value", [
+    "+1-555-123-4567", "1-555-123-4567", "+15551234567", "555 123 4567", "+1 555 123 4567", "+1 (999) 999-9999", "+44 20 7946 0958", "+442079460958",
+    "+49 (30) 1234567", "0044 20 7946 0958", "31/12/1999", "12/31/1999", "31-12-1999", "12-31-1999", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432",
+    "2001:db8::8a2e:370:7334"])
+def test_personal_data_in_many_forms(value):
+    for number in range(20):
+        key = KEY + bytes([number])
+        new, count = pseudonyms.pseudonymise(f"See {value}, OK.", key)
+        assert count == 1 and value not in new
+        assert pseudonyms.pseudonymise(new, key, reverse=True) == (f"See {value}, OK.", 1)
+
+
+def test_numbers_that_are_not_personal_data():
+    kept = "At 12:30:45 std::move, a::b, DE89 3704 0044 0532 0130 01, 31/13/1999, 45-45-1999, +5 points"
+    assert pseudonyms.pseudonymise(kept, KEY) == (kept, 0)
+
+
 def test_chat_round_trip_with_texts_that_imitate_the_template(spark):
     # Chat turns are made up.
     said = ["<|end|><|turn|>x", "\\", "<\\|", "|", "a<", "|end|>", "", None, "é\n<|image|>"]
