@@ -48,7 +48,9 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_
     everything = Window.partitionBy()
     goal = F.sum("source_size").over(everything) * share
     table = table.withColumn("level", (goal - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(onward))
-    level = F.min(F.when(F.col("level") <= F.col("fills_at"), F.struct("fills_at", "level"))).over(everything)["level"]
+    # Of sources that fill up together the first counts, which has the highest level.
+    first = F.struct("fills_at", (-F.col("level")).alias("lowered"))
+    level = -F.min(F.when(F.col("level") <= F.col("fills_at"), first)).over(everything)["lowered"]
     return (table.withColumn("common", level)
             .select("source", "source_size",
                     F.coalesce(F.least("cap", F.col("common") * F.col("weight")), "cap").alias("target")))

@@ -91,6 +91,12 @@ def _plain_targets(sizes: dict, weights=(5, 2, 1), share=1.5, most=2):
             left -= target[s]
 
 
+@pytest.mark.parametrize("sizes", [{"a": 500, "b": 200}, dict.fromkeys("abcdef", 100)])
+def test_targets_of_sources_that_fill_up_together(spark, sizes):
+    found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+    assert {r.source: pytest.approx(r.target) for r in found} == _plain_targets(sizes)
+
+
 def test_mix_reaches_its_targets(spark):
     texts = {i: prose(i, i % 37 + 1) for i in range(3000)} | {5000: None, 5001: "", 5002: prose(1, 900)}
     rows = docs(spark, texts, sources="aaaabbcdefg").withColumn("source", F.when(F.col("source") != "g", F.col("source")))
