@@ -20,12 +20,18 @@ from pyspark.sql import functions as F
 from assayflow.llm.text import TOKEN, counted_small, documents
 
 RANK_BINS = 4096
+TYPICAL_WORDS = 200
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0)).cast("long")
 
 
+def longer_first(text_col: str = "text") -> Column:
+    """A preference for longer texts, which hold more context: from a half for the shortest to two for the longest."""
+    return F.least(F.greatest(F.sqrt(word_count(F.col(text_col)) / TYPICAL_WORDS), F.lit(0.5)), F.lit(2.0))
+
+
 def source_targets(sizes: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_copies: int = 2) -> DataFrame:
     """Per source: ``source_size`` and ``target`` in words.
 
@@ -59,8 +65,8 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_
 def _rank(id_col: str, preference: Column, seed: int) -> Column:
     """Random odds over inclusion odds, squeezed into 0..1; smaller ranks are taken first."""
     u = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(2 ** 53))
-    chance = F.least(F.greatest(F.col("rest_rate") * preference, F.lit(1e-12)), F.lit(1 - 1e-12))
-    odds = (u / (1 - u)) / (chance / (1 - chance))
+    chance = F.least(F.greatest(F.col("rest_rate"), F.lit(1e-12)), F.lit(1 - 1e-12))
+    odds = (u / (1 - u)) / (chance / (1 - chance) * F.greatest(preference, F.lit(1e-12)))
     return odds / (1 + odds)
 
 
@@ -70,8 +76,8 @@ def with_copies(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_copi
     """``docs`` (all columns, clashing names included) inside a struct ``doc``, with how often to take each.
 
     Adds ``size``, ``source_size``, ``target`` and ``copies``.  ``preference``
-    is a relative chance within a source (mean about 1); it needs columns of
-    ``docs`` only.  Null and empty texts have size 0: they cost no words and
+    multiplies a document's inclusion odds within its source (mean about 1); it
+    needs columns of ``docs`` only.  Null and empty texts have size 0: they cost no words and
     are kept or left like any other document.  Rows that repeat an id share
     their fate.  An empty table gives an empty result.
     """
@@ -116,7 +122,7 @@ def with_copies(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_copi
 
 def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the 5:2:1 mix of the corpus takes from every document."""
-    mixed = with_copies(documents(spark, tables_dir))
+    mixed = with_copies(documents(spark, tables_dir), preference=longer_first())
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -97,6 +97,14 @@ def test_targets_of_sources_that_fill_up_together(spark, sizes):
     assert {r.source: pytest.approx(r.target) for r in found} == _plain_targets(sizes)
 
 
+def test_mix_prefers_longer_texts(spark, workdir):
+    docs(spark, {i: prose(i, 800 if i % 2 else 20) for i in range(600)}, sources="a").write.parquet(f"{workdir}/documents.parquet")
+    rows = mixing.mix_report(spark, workdir).collect()
+    copies = lambda size: np.mean([r.taken / r["size"] for r in rows if r["size"] == size])
+    assert copies(800) > copies(20) + 0.15
+    assert abs(sum(r.taken for r in rows) - rows[0].target) <= 400
+
+
 def test_mix_reaches_its_targets(spark):
     texts = {i: prose(i, i % 37 + 1) for i in range(3000)} | {5000: None, 5001: "", 5002: prose(1, 900)}
     rows = docs(spark, texts, sources="aaaabbcdefg").withColumn("source", F.when(F.col("source") != "g", F.col("source")))
