@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,9 @@ def features(docs: DataFrame, metadata: tuple[str, ...] = ()) -> DataFrame:
     numbers = F.concat(_structure(docs["text"]), F.array(*[F.coalesce(c, F.lit(0.0)) for c in squeezed]).cast("array<double>"))
     table = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), words(docs["text"]).alias("tokens"),
                         array_to_vector(numbers).alias("numbers"))
-    stages = [HashingTF(inputCol="tokens", outputCol="counts", numFeatures=WORD_SLOTS),
+    size = len(_BYTE_CLASSES) + 5 + len(metadata)
+    stages = [VectorSizeHint(inputCol="numbers", size=size, handleInvalid="optimistic"),  # an empty table has no row to infer it from
+              HashingTF(inputCol="tokens", outputCol="counts", numFeatures=WORD_SLOTS),
               Normalizer(inputCol="counts", outputCol="shares", p=1.0),
               VectorAssembler(inputCols=["numbers", "shares"], outputCol="features")]
     return PipelineModel(stages).transform(table).select("row", "features")
@@ -92,7 +94,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] =
 
 
 def score_quality(docs: DataFrame, model, metadata: tuple[str, ...] = ()) -> DataFrame:
-    """``row`` (all columns of ``docs``) and ``score``: how likely label 1 is, 0.5 for all without a model."""
+    """``row`` (all columns of ``docs``) and ``score``: how likely label 1 is, 0.5 for all without a model.
+
+    Null and empty texts are scored by their zero statistics; repeated rows come out repeated.
+    """
     if model is None:
         return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.lit(0.5).alias("score"))
     return model.transform(features(docs, metadata)).select("row", vector_to_array("probability")[1].alias("score"))
@@ -117,6 +122,13 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without those scored below ``threshold``, with the same columns."""
-    scored = score_quality(docs, _fitted(docs, tables_dir), ("n_chars",))
-    return scored.where(F.col("score") >= threshold).select("row.*")
+    """``docs`` without those scored below ``threshold``, with the same columns.
+
+    Null and empty texts are scored like any other, repeated rows alike.  All
+    documents stay when the labels do not hold both classes, as nothing can
+    then be told apart.
+    """
+    model = _fitted(docs, tables_dir)
+    if model is None:
+        return docs
+    return score_quality(docs, model, ("n_chars",)).where(F.col("score") >= threshold).select("row.*")
