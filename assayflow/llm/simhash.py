@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,7 +28,6 @@ from assayflow.session import checkpointed
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-SEGMENTS = 3
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -49,15 +49,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > last, bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (signed 64-bit) of every document, materialised."""
+def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of each text as a signed 64-bit number."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         prints = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
         return pd.Series(prints.view(np.int64))
 
-    return checkpointed(docs.select("doc_id", simhash("text").alias("fingerprint")))
+    return simhash(text)
 
 
 def segment_searches(max_bits: int, segments: int) -> list[tuple[int, int, int]]:
@@ -72,11 +72,23 @@ def segment_searches(max_bits: int, segments: int) -> list[tuple[int, int, int]]
     return [(lo, hi - lo, r) for lo, hi, r in zip(edges, edges[1:], radii) if r >= 0]
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
+def cheapest_segments(n_prints: int, max_bits: int) -> int:
+    """The number of segments with the fewest lookups and candidates for each fingerprint.
+
+    Fewer segments have larger balls, more have fuller tables; so large corpora take fewer.
+    """
+    def cost(segments: int) -> float:
+        return sum(sum(comb(width, r) for r in range(radius + 1)) * (1 + n_prints / 2 ** width)
+                   for _, width, radius in segment_searches(max_bits, segments))
+    return min((3, 2), key=cost)
+
+
+def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int | None = None) -> DataFrame:
     """Pairs ``a, b`` of different fingerprints within ``max_bits``, from a table of distinct ``fingerprint``.
 
-    Takes 2 to 8 ``segments``: fewer make larger balls, more make fuller tables.
+    Takes 2 to 8 ``segments``, by default as many as suit the size of the table; the pairs are the same.
     """
+    segments = segments or cheapest_segments(prints.count(), max_bits)
     tables, probes = [], []
     for number, (first, width, radius) in enumerate(segment_searches(max_bits, segments)):
         value = F.shiftrightunsigned("fingerprint", first).bitwiseAND((1 << width) - 1)
@@ -91,22 +103,27 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: i
             .where(near).select("a", "b").distinct())
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int, segments: int | None) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, fingerprint`` of every row, and ``fingerprint, component, component_id`` of every fingerprint, both materialised."""
+    prints = checkpointed(docs.select("doc_id", fingerprints(docs["text"], shingle_words).alias("fingerprint")))
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    groups = components(linked_fingerprints(distinct.select("fingerprint"), max_bits, segments))
+    named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints, checkpointed(named.join(smallest, "component").select("fingerprint", "component", "component_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
-                          segments: int = SEGMENTS) -> DataFrame:
+                          segments: int | None = None) -> DataFrame:
     """Every document's ``doc_id, fingerprint, component_id`` (the smallest id it is linked to, directly or not).
 
     Null, empty and blank texts have fingerprint 0 and link like any other.
     Texts shorter than a shingle are one shingle.  Repeated rows come out
     repeated; null ids get their group's smallest id.  Other columns are ignored.
     """
-    prints = with_fingerprints(docs, shingle_words)
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    groups = components(linked_fingerprints(distinct.select("fingerprint"), max_bits, segments))
-    named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = checkpointed(named.join(smallest, "component").select("fingerprint", "component_id"))
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints, groups = _groups(docs, shingle_words, max_bits, segments)
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +132,22 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def one_per_group(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group, all columns kept."""
-    extra = near_duplicate_groups(docs, **settings).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(counted_small(extra), "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, segments: int | None = None) -> DataFrame:
+    """``docs`` with exactly one row of each near-duplicate group, all columns kept.
+
+    The row with the smallest id stays.  Where ids are null or repeated, their
+    rows are told apart by fingerprint, and one of those that tie stays.  Null
+    and empty texts are one group.
+    """
+    prints, groups = _groups(docs, shingle_words, max_bits, segments)
+    members = prints.join(groups, "fingerprint")
+    shared = counted_small(prints.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
+    extra = counted_small(members.where("doc_id <> component_id").select("doc_id").distinct())
+    columns = [docs[c] for c in docs.columns]
+    single = docs.join(extra, "doc_id", "left_anti").join(shared, docs["doc_id"].eqNullSafe(shared["doc_id"]), "left_anti").select(*columns)
+    # Few rows share an id; only theirs are fingerprinted again and compared.
+    again = (docs.join(shared, docs["doc_id"].eqNullSafe(shared["doc_id"]), "left_semi")
+             .select(F.struct(*columns).alias("row"), docs["doc_id"].alias("id"), fingerprints(docs["text"], shingle_words).alias("print")))
+    first = (again.join(groups, (F.col("print") == F.col("fingerprint")) & F.col("id").eqNullSafe(F.col("component_id")))
+             .dropDuplicates(["component"]).select("row.*"))
+    return single.union(first)
