@@ -44,10 +44,23 @@ def test_near_duplicates_of_odd_texts(spark):
     found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(rows).collect()}
     assert found == {9: 4, 4: 4, 7: 4, 1: 1, 2: 2, 3: 2, 5: 2, 6: 6, 8: 6}
     kept = simhash.one_per_group(rows)
-    assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 4, 6, 6]
+    assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 4, 6]
     assert simhash.near_duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (prose(i, 80) for i in range(20, 24))
+    rows = docs(spark, [(1, a), (5, a), (5, b), (7, c), (7, c), (7, b), (None, d), (None, d), (None, a), (9, None), (8, "")])
+    kept = simhash.one_per_group(rows)
+    assert kept.columns == rows.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("1", a), ("5", b), ("7", c), ("None", d), ("8", "")])
+    assert simhash.one_per_group(rows.limit(0)).count() == 0
+
+
+def test_large_tables_take_fewer_segments():
+    assert simhash.cheapest_segments(10**5, 4) == 3 and simhash.cheapest_segments(10**9, 4) == 2
+
+
 def test_top_k_matches_sql(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=6).round(1).tolist()) for i in range(700)] + [(900, [0.0] * 6), (901, None), (902, [1.0, None] + [0.0] * 4), (1000, [float("nan")] * 6), (1100, [float("inf")] + [0.0] * 5)]

@@ -139,6 +139,36 @@ def test_licence_sentences_wrapped_over_lines(spark):
     assert found == {1: ["MIT"], 2: [], 3: []}
 
 
+# Made-up file headers with the licences that they name.
+TAGGED = {
+    "// SPDX-License-Identifier: GPL-2.0": ["GPL-2.0"],
+    "/* SPDX-License-Identifier: Apache-2.0 OR MIT */ int x;": ["Apache-2.0", "MIT"],
+    "# spdx-license-identifier: epl-2.0": ["epl-2.0"],
+    "SPDX-License-Identifier: BSL-1.0. More text AND so on": ["BSL-1.0"],
+    "<!-- SPDX-License-Identifier: (mit OR GPL-2.0+) AND BSD-3-Clause -->": ["BSD-3-Clause", "GPL-2.0+", "MIT"],
+    "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0\nSPDX-License-Identifier: MIT": ["GPL-2.0-only", "MIT"],
+    "SPDX-License-Identifier:": [],
+    "Identifier: MIT": [],
+}
+
+
+def test_licence_tags_are_read_as_expressions(spark):
+    for rules in (licenses.RULES, []):
+        found = {r.row.doc_id: r.licenses for r in licenses.find_licenses(docs(spark, dict(enumerate(TAGGED))), rules).collect()}
+        assert found == dict(enumerate(TAGGED.values()))
+
+
+def test_licence_of_a_holder_with_a_long_name(spark):
+    text = " ".join(next(s for name, s in licenses.RULES if name == "BSD-3-Clause"))
+    start = "Neither the name of "
+    texts = {1: text.replace("ANYNAME", "Example Labs and all its friends " * 20), 2: text.replace("ANYNAME", "Example\n\nLabs"),
+             3: start * 20_000 + "\n" + text.replace("ANYNAME", "x"), 4: start + "word " * 60_000, 5: text.replace("ANYNAME", "y")}
+    rows = docs(spark, [*texts.items(), (5, texts[5])])
+    found = sorted((r.row.doc_id, r.licenses) for r in licenses.find_licenses(rows).collect())
+    assert found == [(1, ["BSD-3-Clause"]), (2, []), (3, ["BSD-3-Clause"]), (4, []), (5, ["BSD-3-Clause"]), (5, ["BSD-3-Clause"])]
+    assert licenses.find_licenses(rows.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 365, 1000])
 def test_permutation_is_one_to_one_and_reversible(size):
     new = [pseudonyms.permute(i, size, KEY) for i in range(size)]
