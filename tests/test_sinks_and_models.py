@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayflow.functions.tokens import token_count
-from assayflow.operators.models import featurize, load_fold_model, staged_predictions
+from assayflow.operators.models import load_fold_model, staged_predictions
 from assayflow.operators.structures import clean_lookup, resolve
 from assayflow.plans import curation, encoding, evaluation, intake, models, scoring, splits, stores
 from assayflow.streaming import jobs
@@ -191,9 +191,9 @@ def test_boosted_models_score_with_their_best_epoch(spark, sf0001, workdir):
     cands = spark.read.parquet(f"{sf0001}/candidates.parquet")
     lookup = curation.load_lookup(spark, sf0001)
     got = {(r.row_id, r.fold): r.pred for r in models.fold_predictions_for(spark, f"{workdir}/first.json", cands, lookup).collect()}
-    resolved = featurize(resolve(cands, lookup, how="left", keep_scaffold=False), "canonical").filter("canonical IS NOT NULL")
+    resolved = models.encoded_candidates(spark, result["manifest"], cands, lookup).filter("canonical IS NOT NULL")
     for fold in manifest["folds"]:
-        for r in staged_predictions(load_fold_model(fold["checkpoint"]), resolved).select("row_id", "staged").collect():
+        for r in staged_predictions(load_fold_model(spark, fold["checkpoint"]), resolved).select("row_id", "staged").collect():
             assert got[r.row_id, fold["fold"]] == pytest.approx(r.staged[0])
 
 
