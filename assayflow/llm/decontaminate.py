@@ -22,6 +22,7 @@ from assayflow.session import checkpointed
 
 WINDOW = 13
 RAREST = 3
+NEAR_TERMS = 5
 
 
 def benchmark_items(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -53,6 +54,13 @@ def search_terms(items: DataFrame, counts: DataFrame, rarest: int = RAREST) -> D
             .where(F.col("few")[0]["n"] > 0).select("item", "start", F.col("few.place").alias("places")))
 
 
+def rarest_terms(items: DataFrame, counts: DataFrame, most: int = NEAR_TERMS) -> DataFrame:
+    """Each item as a proximity search: ``query`` and ``terms``, its rarest ones, the rarest first."""
+    each = items.select(F.col("item").alias("query"), F.explode(F.array_distinct("item_words")).alias("term")).join(counts, "term")
+    few = F.slice(F.sort_array(F.collect_list(F.struct("n", "term"))), 1, most)
+    return each.groupBy("query").agg(few.alias("few")).where(F.col("few")[0]["n"] > 0).select("query", F.col("few.term").alias("terms"))
+
+
 def build_index(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """The position lists of ``terms``: one row ``term, doc, place`` per occurrence, materialised."""
     postings = texts.select("doc", F.posexplode("words").alias("place", "term")).join(terms, "term")
@@ -104,8 +112,12 @@ def _covered(spans: Column) -> Column:
         (acc["total"] + F.greatest(s["end"] - F.greatest(s["start"], acc["end"]), F.lit(0))).alias("total")), lambda acc: acc["total"])
 
 
-def phrase_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document with a benchmark window: ``doc, n_hit, item_ids``.
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, distance: int | None = None) -> DataFrame:
+    """Per document with a match: ``doc, n_hit, item_ids, near_ids``.
+
+    The first two tell of exact windows.  With a ``distance``, ``near_ids`` are the
+    items whose rarest terms all stand within so many words of the rarest one, in
+    any order: reordered or edited passages.
 
     ``docs`` has ``doc_id`` and ``text``.  ``doc`` is a hash of both, so that
     repeated ids and repeated rows each get their own answer.
@@ -113,10 +125,15 @@ def phrase_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     texts = docs.select(document_key().alias("doc"), words(F.col("text")).alias("words"))
     items = checkpointed(benchmark_items(benchmark, window))
     terms = counted_small(items.select(F.explode("item_words").alias("term")).distinct())
-    windows = checkpointed(search_terms(items, term_counts(texts, terms)))
+    counts = counted_small(term_counts(texts, terms))
+    windows = checkpointed(search_terms(items, counts))
     starting = windows.select("item", F.explode("places").alias("place")).distinct()
     spelled = items.select("item", F.posexplode("item_words").alias("place", "term"))
-    index = build_index(texts, counted_small(starting.join(spelled, ["item", "place"]).select("term").distinct()))
+    needed = starting.join(spelled, ["item", "place"]).select("term")
+    near = checkpointed(rarest_terms(items, counts)) if distance else None
+    if near:
+        needed = needed.union(near.select(F.explode("terms")))
+    index = build_index(texts, counted_small(needed.distinct()))
 
     found = checkpointed(intersect(index, windows, items))
     # Only documents with an alignment are read again for the comparison.
@@ -132,38 +149,43 @@ def phrase_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
             (alignment["shift"] + s).alias("start"), (alignment["shift"] + s + alignment["length"]).alias("end"))).alias("spans"))
 
     hits = again.join(aligned, "doc").select("doc", F.filter(F.transform("found", exact), lambda a: F.size(a["spans"]) > 0).alias("hits"))
-    return hits.where(F.size("hits") > 0).select(
+    hits = hits.where(F.size("hits") > 0).select(
         "doc", _covered(F.array_sort(F.array_distinct(F.flatten("hits.spans")))).cast("long").alias("n_hit"),
         F.array_distinct(F.flatten("hits.item_ids")).alias("item_ids"))
+    if not near:
+        return hits.withColumn("near_ids", F.array().cast(hits.schema["item_ids"].dataType))
+    met = near_terms(index, near, distance).join(counted_small(items.select(F.col("item").alias("query"), "item_ids")), "query")
+    return hits.join(met.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("near_ids")), "doc", "full")
 
 
 def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every document in a struct ``row`` with ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, distance: int | None = None) -> DataFrame:
+    """Every document in a struct ``row`` with ``n_words``, ``n_hit``, ``item_ids``, ``near_ids`` and ``contaminated``.
 
     A document counts as contaminated when at least a twentieth of its words
-    lie inside benchmark windows.  Null and empty texts have no words and are
+    lie inside benchmark windows; items that are only near do not count.  Null and empty texts have no words and are
     clean; without benchmark items all documents are clean.
     """
-    hits = counted_small(phrase_hits(docs.select("doc_id", "text"), benchmark, window))
+    hits = counted_small(benchmark_hits(docs.select("doc_id", "text"), benchmark, window, distance))
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), document_key().alias("doc"),
                         F.size(words(docs["text"])).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
+    listed = [F.coalesce(c, F.array().cast(hits.schema[c].dataType)).alias(c) for c in ("item_ids", "near_ids")]
     return keyed.join(hits, "doc", "left").select(
-        "row", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", F.array().cast(hits.schema["item_ids"].dataType)).alias("item_ids"),
+        "row", "n_words", n_hit.alias("n_hit"), *listed,
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark overlap of every document of the corpus."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    found = contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    found = contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), distance=WINDOW)
     ids = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
     return found.select("row.doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), "contaminated", F.array_sort("near_ids").alias("near_items"))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
