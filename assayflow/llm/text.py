@@ -16,9 +16,9 @@ WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Runs of anything but ASCII white space.
 TOKEN = r"[^\x20\x09-\x0D]+"
 
-# Rows a side may have to be broadcast: with the few narrow columns the callers
-# keep, a table of this size takes some tens of megabytes.
+# What a side may have to be broadcast: so many rows, and so many bytes when spelled out.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,11 +37,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), WORD_GAP), "")
 
 
-def counted_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df`` and mark it for broadcast if its row count allows.
+def counted_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Materialise ``df`` and mark it for broadcast if its measured size allows.
 
-    Beyond ``max_rows`` the table is returned unmarked, so joins with it
-    shuffle and adaptive execution splits hot keys.
+    Beyond ``max_rows`` or ``max_bytes`` the table is returned unmarked, so joins
+    with it shuffle and adaptive execution splits hot keys.
     """
     kept = checkpointed(df)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    small = kept.count() <= max_rows and (kept.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+    return F.broadcast(kept) if small else kept

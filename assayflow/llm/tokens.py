@@ -30,8 +30,10 @@ from assayflow.session import checkpointed, scratch_dir
 END_ID = 2
 BLOCK_TOKENS = 1 << 18
 
-# Pieces of text whose token ids a worker remembers before it starts afresh.
+# Pieces of text whose token ids a worker remembers before it starts afresh, and
+# the longest of them in bytes.  Longer ones, as in texts without spaces, seldom recur.
 REMEMBERED_PIECES = 1_250_000
+LONGEST_REMEMBERED = 48
 
 BLOCKS = ("part int, block int, part_start long, doc_ids array<long>, lengths array<long>, n_tokens long, "
           "words binary, states binary, offsets array<long>, crc32 long")
@@ -71,7 +73,8 @@ class PieceTokenizer(dict):
             ids = self[word] + self[piece[len(word):]]
         else:
             ids = self.whole(piece.decode())
-        self[piece] = ids
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
