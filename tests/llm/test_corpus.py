@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from assayflow.llm import mixing, quality, rans, simhash, tokens, topk
 from assayflow.llm.components import components
+from assayflow.llm.text import counted_small
 from rows import docs, prose
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -160,3 +161,18 @@ def test_token_file_round_trip(spark, workdir):
         at += len(ids)
     tokens.write_token_file(rows.limit(0), f"{workdir}/empty", TOKENIZER)
     assert tokens.read_token_file(spark, f"{workdir}/empty").count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer files")
+def test_long_pieces_are_not_remembered():
+    # Made-up texts without spaces.
+    pieces = tokens.PieceTokenizer(TOKENIZER)
+    for i in range(50):
+        pieces.ids("字詞" * (1000 + i) + " short")
+    assert sum(len(k) + len(v) for k, v in pieces.items()) < 1000 and b"short" in pieces
+
+
+def test_wide_tables_are_not_broadcast(spark):
+    rows = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 10_000))
+    hint = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hint(counted_small(rows)) and not hint(counted_small(rows, max_bytes=500_000)) and not hint(counted_small(rows, max_rows=99))

@@ -68,6 +68,28 @@ def test_proximity_ignores_order_but_not_distance(spark):
     assert sorted(r.doc for r in near.collect()) == [1, 2]
 
 
+def _near(text, wording, counts, distance):
+    """Whether the item's rarest terms all stand near an occurrence of the rarest."""
+    said, terms = _words(text), sorted(set(_words(wording)), key=lambda t: (counts.get(t, 0), t))[:5]
+    return bool(terms) and any(w == terms[0] and set(terms) <= set(said[max(0, at - distance):at + distance + 1]) for at, w in enumerate(said))
+
+
+def test_edited_benchmark_passages_are_near(spark):
+    items = {i: prose(40 + i, 20 + i) for i in range(4)} | {4: "one", 5: None, 6: prose(50, 30) + " unseen"}
+    turned = " ".join(reversed(items[0].split()))
+    texts = {1: prose(1, 30) + " " + turned, 2: items[1], 3: " new ".join(items[2].split()), 4: None, 5: "One other", 6: items[6].replace("unseen", "")}
+    texts |= {10 + i: prose(100 + i, 80) for i in range(20)}
+    counts = {}
+    for text in texts.values():
+        for w in _words(text):
+            counts[w] = counts.get(w, 0) + 1
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    for distance in (5, 13, 40):
+        found = {r.row.doc_id: set(r.near_ids) for r in decontaminate.contamination(docs(spark, texts), benchmark, distance=distance).collect()}
+        assert found == {d: {i for i, wording in items.items() if _near(t, wording, counts, distance)} for d, t in texts.items()}
+    assert 0 in found[1] and 1 in found[2]
+
+
 def test_secrets_match_plain_patterns(spark):
     # Credentials are made up.
     random_looking = hashlib.sha256(b"x").hexdigest()
