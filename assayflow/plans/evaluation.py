@@ -264,7 +264,8 @@ def one_feature_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line from token count to label on each fold's training molecules.
 
     A fold's training sums are the run's sums less its own, so each molecule
-    is read once, whatever the number of folds.
+    is read once, whatever the number of folds.  A run's only fold has no
+    training molecules (``n_train`` 0) and no line.
     """
     x, y = F.col("x"), F.col("y_true")
     sums = {"n": F.lit(1), "sx": x, "sy": y, "sxx": x * x, "sxy": x * y}
@@ -273,8 +274,8 @@ def one_feature_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Window.partitionBy("run_id")  # over one row per fold
     rest = own.select("run_id", "fold", *[(F.sum(name).over(run) - F.col(name)).alias(name) for name in sums])
     slope = F.try_divide(F.expr("n * sxy - sx * sy"), F.expr("n * sxx - sx * sx"))
-    return (rest.filter("n > 0").withColumn("slope", slope)
-            .select("run_id", "fold", F.col("n").alias("n_train"), "slope", F.expr("(sy - slope * sx) / n").alias("intercept")))
+    return (rest.withColumn("slope", slope)
+            .select("run_id", "fold", F.col("n").alias("n_train"), "slope", F.expr("try_divide(sy - slope * sx, n)").alias("intercept")))
 
 
 def family_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
