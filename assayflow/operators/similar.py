@@ -1,9 +1,13 @@
-"""Most similar molecules by MinHash bands, then exact similarity.
+"""Similar molecules: the most similar known one, and all pairs above a threshold.
 
 The pieces of a molecule are the different runs of three tokens of its text.  Two
 molecules are as similar as the share of their pieces that both have.
 
-Each molecule gets 256 MinHash values.  A band joins some of them to one key, and
+:func:`similar_sets` finds all pairs, exactly.  With each molecule's pieces ordered
+from rare to common, two similar ones must share one of their first few, so only
+molecules that share a rare piece meet, and they are compared where they meet.
+
+:func:`most_similar` looks for the best match, however low.  Each molecule gets 256 MinHash values.  A band joins some of them to one key, and
 molecules that share a key are compared exactly.  Long bands bring few
 candidates, but surely find close matches only; so every molecule is first searched with
 long bands, and those without a match above the similarity that the bands surely
@@ -100,3 +104,32 @@ def most_similar(queries: DataFrame, known: DataFrame) -> DataFrame:
     match = F.coalesce("match", F.struct(F.lit(0.0).alias("similarity"), F.lit(first).cast("string").alias("nearest_Smiles")))
     return (everyone.select("Smiles").join(best, "Smiles", "left").withColumn("match", match)
             .select("Smiles", "match.nearest_Smiles", F.when(F.col("match.nearest_Smiles").isNotNull(), F.col("match.similarity")).alias("similarity")))
+
+
+def with_rare_first(df: DataFrame, by: list[str]) -> DataFrame:
+    """Sorts ``pieces`` from the rarest within the ``by`` columns to the most common."""
+    each = df.select(*by, "Smiles", F.explode("pieces").alias("piece"))
+    known = each.groupBy(*by, "piece").agg(F.count(F.lit(1)).alias("n"))
+    ordered = each.join(known, [*by, "piece"]).groupBy(*by, "Smiles").agg(F.array_sort(F.collect_list(F.struct("n", "piece")))["piece"].alias("pieces"))
+    return df.drop("pieces").join(ordered, [*by, "Smiles"])
+
+
+def similar_sets(sets: DataFrame, by: tuple[str, ...] = (), tenths: int = 8) -> DataFrame:
+    """``*by, a, b, similarity`` of all pairs that are at least ``tenths`` / 10 similar, each once, with ``a`` before ``b``.
+
+    ``sets`` has different ``Smiles`` with different ``pieces`` (no nulls, none
+    empty) for each value of the ``by`` columns; only rows equal in those are compared.
+    """
+    sized = checkpointed(with_rare_first(sets.select(*by, "Smiles", "pieces"), list(by)).withColumn("size", F.size("pieces")))
+    least = F.ceil(F.col("size") * tenths / 10)  # pieces that a similar molecule must share
+    first = sized.select(*by, "Smiles", "pieces", "size", F.posexplode(F.slice("pieces", F.lit(1), (F.col("size") - least + 1).cast("int"))).alias("at", "piece"))
+    side = lambda name: first.select(*by, "piece", *[F.col(c).alias(f"{name}_{c}") for c in ("Smiles", "pieces", "size", "at")])
+    together = F.col("a_size") + F.col("b_size")
+    shared = F.array_intersect("a_pieces", "b_pieces")
+    enough = lambda n: n * (10 + tenths) >= together * tenths
+    # A pair counts where it meets at its rarest shared piece; only pieces from there on can be shared.
+    met = side("a").join(side("b"), [*by, "piece"]).where(
+        (F.col("a_Smiles") < F.col("b_Smiles")) & enough(F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at")))
+        & (F.get(shared, F.lit(0)) == F.col("piece")) & enough(F.size(shared)))
+    return met.select(*by, F.col("a_Smiles").alias("a"), F.col("b_Smiles").alias("b"),
+                      (F.size(shared) / (together - F.size(shared))).alias("similarity"))

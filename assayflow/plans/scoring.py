@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assayflow.functions.metrics import metric_columns, metric_partials
 from assayflow.functions.numeric import pic50_to_ic50
 from assayflow.operators.ids import with_positions
 from assayflow.operators.structures import scaffold_of
-from assayflow.plans.curation import load_lookup, standardize_candidates
+from assayflow.plans.curation import curated_all_sources, load_lookup, standardize_candidates
 from assayflow.plans.evaluation import OUT_OF_FOLD_SQL, out_of_fold
 from assayflow.session import checkpointed
 from assayflow.sources.tables import read_table
@@ -189,6 +190,23 @@ def generated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ensure_id(cands, "row_id").select("row_id", "ID")
 
 
+def submission_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics of each scored run's submitted values where the molecule has a measured label.
+
+    Molecules that the run trained on are scored apart (``trained``), since
+    only the others show how well it predicts new ones.
+    """
+    fp = read_table(spark, tables_dir, "fold_predictions", ["run_id", "fold", "row_id", "pred"])
+    means = ensemble(fp, read_table(spark, tables_dir, "training_runs", ["run_id", "n_folds"]))
+    labelled = standardize_candidates(spark, tables_dir).join(curated_all_sources(spark, tables_dir), "Smiles").select("row_id", "Smiles", "pIC50")
+    seen = read_table(spark, tables_dir, "validation_predictions", ["run_id", "Smiles"]).distinct().withColumn("trained", F.lit(True))
+    pairs = means.join(labelled, "row_id").join(seen, ["run_id", "Smiles"], "left").fillna(False, ["trained"])
+    partials = pairs.groupBy("run_id", "trained").agg(*metric_partials("pIC50", "pIC50_mean"))
+    grid = fp.select("run_id").distinct().withColumn("trained", F.explode(F.array(F.lit(False), F.lit(True))))
+    return (grid.join(partials, ["run_id", "trained"], "left").fillna(0, ["n_pairs"]).select("run_id", "trained", "n_pairs", *metric_columns())
+            .select("run_id", "trained", "n_pairs", "score", "A_nrmse", "B_r2", "rmse_ic50", "rmse"))
+
+
 def ensure_id(df: DataFrame, order_col: str) -> DataFrame:
     """Keep ``ID`` when present; otherwise add it as the 0-based position in ``order_col`` order."""
     if "ID" in df.columns:

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.operators.similar import most_similar
+from assayflow.functions.metrics import metric_columns, metric_partials
+from assayflow.operators.similar import most_similar, pieces, similar_sets
 from assayflow.plans.curation import curated_labels, standardize_candidates
+from assayflow.plans.evaluation import out_of_fold
 from assayflow.session import checkpointed
+from assayflow.sources.tables import read_table
+
+CLIFF = 2.0  # a hundredfold difference in potency
 
 
 def nearest_known_molecule(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +27,65 @@ def nearest_known_molecule(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = known.select(F.col("Smiles").alias("nearest_Smiles"), F.col("pIC50").alias("nearest_pIC50"))
     return (new.join(nearest, "Smiles").join(labels, "nearest_Smiles", "left")
             .select("row_id", "ID", "Smiles", "nearest_Smiles", "similarity", "nearest_pIC50"))
+
+
+def cliffs(labels: DataFrame) -> DataFrame:
+    """Pairs of molecules (``Smiles, pIC50``) at least 0.8 similar with labels ``CLIFF`` or more apart, the weaker one first.
+
+    Molecules with the same pieces are compared as one with others, and pairs of
+    such groups are only opened where their labels reach far enough apart.
+    """
+    rows = checkpointed(labels.select("Smiles", "pIC50", F.array_sort(pieces("Smiles")).alias("pieces")))
+    groups = checkpointed(rows.groupBy("pieces").agg(F.min("Smiles").alias("Smiles"), F.min("pIC50").alias("low"), F.max("pIC50").alias("high")))
+    members = rows.join(groups.select("pieces", F.col("Smiles").alias("group")), "pieces").select("group", "Smiles", "pIC50")
+    near = similar_sets(groups.where(F.size("pieces") > 0))
+    ordered = near.union(near.select("b", "a", "similarity")).union(groups.select("Smiles", "Smiles", F.lit(1.0)))
+    apart = lambda low, high: F.round(F.col(high) - F.col(low), 6) >= CLIFF
+    reach = (ordered.join(groups.select(F.col("Smiles").alias("a"), "low"), "a").join(groups.select(F.col("Smiles").alias("b"), "high"), "b")
+             .where(apart("low", "high")).select("a", "b", "similarity"))
+    side = lambda name, kind: members.select(F.col("group").alias(name), F.col("Smiles").alias(f"Smiles_{kind}"), F.col("pIC50").alias(f"pIC50_{kind}"))
+    return (reach.join(side("a", "low"), "a").join(side("b", "high"), "b").where(apart("pIC50_low", "pIC50_high"))
+            .select("Smiles_low", "pIC50_low", "Smiles_high", "pIC50_high", "similarity"))
+
+
+def activity_cliffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Very similar measured molecules whose potencies differ a hundredfold or more.
+
+    Either a label is wrong, or a small change matters in a way that models will miss.
+    """
+    return cliffs(curated_labels(spark, tables_dir))
+
+
+def with_twins(molecules: DataFrame) -> DataFrame:
+    """Adds ``has_twin`` to ``run_id, fold, Smiles``: whether another fold of the run has a molecule at least 0.8 similar."""
+    rows = checkpointed(molecules.select("run_id", "fold", "Smiles", F.array_sort(pieces("Smiles")).alias("pieces")))
+    # Of molecules with the same pieces, the lowest and highest fold tell whether any is in another one.
+    groups = checkpointed(rows.groupBy("run_id", "pieces").agg(F.min("Smiles").alias("Smiles"), F.min("fold").alias("low"), F.max("fold").alias("high")))
+    near = similar_sets(groups.where(F.size("pieces") > 0), by=("run_id",))
+    both_ways = near.select("run_id", "a", "b").union(near.select("run_id", "b", "a"))
+    folds = groups.select("run_id", F.col("Smiles").alias("b"), "low", "high")
+    around = (both_ways.join(folds, ["run_id", "b"]).select("run_id", "a", "low", "high").union(folds)
+              .groupBy("run_id", F.col("a").alias("Smiles")).agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    reach = groups.select("run_id", "pieces", "Smiles").join(around, ["run_id", "Smiles"]).drop("Smiles")
+    return rows.join(reach, ["run_id", "pieces"]).select("run_id", "fold", "Smiles", ((F.col("low") < F.col("fold")) | (F.col("high") > F.col("fold"))).alias("has_twin"))
+
+
+def _both_kinds(runs: DataFrame, kind: str, partials: DataFrame) -> DataFrame:
+    """A row per run for either value of ``kind``, also where ``partials`` has none."""
+    grid = runs.select("run_id").distinct().withColumn(kind, F.explode(F.array(F.lit(False), F.lit(True))))
+    return grid.join(partials, ["run_id", kind], "left").fillna(0, [c for c in ("n_pairs", "n_molecules") if c in partials.columns])
+
+
+def twin_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-fold accuracy of each run, apart for molecules with a near-identical one in another fold.
+
+    Folds keep chemical families together, but two families may hold almost the
+    same molecule.  If only molecules with such a twin are predicted well, the run's
+    score promises too much.
+    """
+    validated = read_table(spark, tables_dir, "validation_predictions", ["run_id", "fold", "Smiles"]).distinct()
+    twins = with_twins(validated)
+    rated = twins.join(out_of_fold(spark, tables_dir), ["run_id", "Smiles"], "left")
+    partials = rated.groupBy("run_id", "has_twin").agg(F.count(F.lit(1)).alias("n_molecules"), *metric_partials("pIC50_true", "pIC50_oof"))
+    return (_both_kinds(twins, "has_twin", partials).select("run_id", "has_twin", "n_molecules", "n_pairs", *metric_columns())
+            .select("run_id", "has_twin", "n_molecules", "n_pairs", "score", "rmse", "mae"))

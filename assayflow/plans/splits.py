@@ -81,15 +81,22 @@ def binned_molecules(spark: SparkSession, tables_dir: str) -> DataFrame:
     lets them read it instead of redoing the curation, and cuts the lineage
     so a lost executor does not replay the scan.
     """
-    curated = checkpointed(curated_with_scaffold(spark, tables_dir))
-    return label_bins(curated, "pIC50")
+    return _binned(curated_with_scaffold(spark, tables_dir))
+
+
+def _binned(curated: DataFrame) -> DataFrame:
+    return label_bins(checkpointed(curated), "pIC50")
+
+
+def split_labels(labels: DataFrame, lookup: DataFrame, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Any curated table (``Smiles, pIC50``) with ``bin``, ``scaffold`` and ``fold``."""
+    return assign_folds(_binned(scaffold_of(labels, lookup)), k, seed).select("Smiles", "pIC50", "bin", "scaffold", "fold")
 
 
 def split_table(spark: SparkSession, tables_dir: str, k: int = DEFAULT_FOLDS,
                 seed: int = DEFAULT_SEED) -> DataFrame:
     """The split job: curated molecules with ``bin``, ``scaffold`` and ``fold``."""
-    binned = binned_molecules(spark, tables_dir)
-    return assign_folds(binned, k, seed).select("Smiles", "pIC50", "bin", "scaffold", "fold")
+    return split_labels(curated_labels(spark, tables_dir), load_lookup(spark, tables_dir), k, seed)
 
 
 def family_folds(spark: SparkSession, tables_dir: str, k: int = DEFAULT_FOLDS,
