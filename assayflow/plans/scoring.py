@@ -10,6 +10,8 @@ by ``ID``, which may repeat or be NULL.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from assayflow.functions.metrics import metric_columns, metric_partials
 from assayflow.functions.numeric import pic50_to_ic50
 from assayflow.operators.ids import with_positions
 from assayflow.operators.structures import scaffold_of
-from assayflow.plans.curation import curated_all_sources, load_lookup, standardize_candidates
-from assayflow.plans.evaluation import OUT_OF_FOLD_SQL, out_of_fold
+from assayflow.plans.curation import (CURATED_ALL_SOURCES_SQL, STANDARDIZED_CANDIDATES_SQL, curated_all_sources, load_lookup,
+                                      standardize_candidates)
+from assayflow.plans.evaluation import OUT_OF_FOLD_SQL, _sql_metrics, _sql_partials, out_of_fold
 from assayflow.session import checkpointed
-from assayflow.sources.tables import read_table
+from assayflow.sources.files import exists, move
+from assayflow.sources.tables import CSV_FORM, read_table
 
 
 def ensemble_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,6 +145,7 @@ def write_submissions(subs: DataFrame, runs: DataFrame, root: str) -> DataFrame:
     The file lands at ``root + output_root + '/' + name`` where the name is
     the run's ``submission_name``, else ``submission.csv``.  Spark writes a
     folder of that name whose part files, in name order, follow ``row_id``.
+    One job writes all runs; then each run's folder gets its name.
     Returns one row per run with its target path.  Existing files are never
     replaced: the write fails instead.
     """
@@ -148,10 +153,16 @@ def write_submissions(subs: DataFrame, runs: DataFrame, root: str) -> DataFrame:
                                             F.coalesce("submission_name", F.lit("submission.csv"))).alias("path"))
     paths = [(r["run_id"], r["path"]) for r in
              target.join(subs.select("run_id").distinct(), "run_id").collect()]
+    spark = subs.sparkSession
+    taken = [path for _, path in paths if exists(spark, path)]
+    if taken:
+        raise FileExistsError(f"{taken} already exist")
+    attempt = f"{root.rstrip('/')}/_attempt-{uuid.uuid4().hex[:12]}"
+    (subs.select("run_id", "row_id", "ID", "ASK1_IC50_nM").orderBy("run_id", "row_id").drop("row_id")
+     .write.partitionBy("run_id").options(**CSV_FORM).csv(attempt))
     for run_id, path in paths:
-        (subs.filter(F.col("run_id") == run_id).orderBy("row_id").select("ID", "ASK1_IC50_nM")
-         .write.mode("errorifexists").option("header", True).csv(path))
-    return subs.sparkSession.createDataFrame(paths, "run_id bigint, path string")
+        move(spark, f"{attempt}/run_id={run_id}", path)
+    return spark.createDataFrame(paths, "run_id bigint, path string")
 
 
 def submission_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,6 +250,16 @@ FOLD_PREDICTIONS_NM_SQL = "SELECT run_id, fold, row_id, pow(10.0, 9 - pred) AS i
 
 GENERATED_IDS_SQL = "SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS ID FROM candidates"
 
+SUBMISSION_ACCURACY_SQL = (f"WITH m AS ({ENSEMBLE_MEANS_SQL}), c AS ({STANDARDIZED_CANDIDATES_SQL}), lb AS ({CURATED_ALL_SOURCES_SQL}), "
+                           "seen AS (SELECT DISTINCT run_id, Smiles FROM validation_predictions), "
+                           "g AS (SELECT run_id, unnest([true, false]) AS trained FROM (SELECT DISTINCT run_id FROM fold_predictions)), "
+                           "p AS (SELECT m.run_id, seen.run_id IS NOT NULL AS trained, lb.pIC50 AS y, m.pIC50_mean AS p FROM m "
+                           "JOIN c ON c.row_id = m.row_id JOIN lb ON lb.Smiles = c.Smiles "
+                           "LEFT JOIN seen ON seen.run_id = m.run_id AND seen.Smiles = c.Smiles), "
+                           f"s AS (SELECT g.run_id, g.trained, {_sql_partials('y', 'p')} FROM g "
+                           "LEFT JOIN p ON p.run_id = g.run_id AND p.trained = g.trained GROUP BY ALL) "
+                           f"SELECT run_id, trained, n_pairs, score, A_nrmse, B_r2, rmse_ic50, rmse FROM (SELECT *, {_sql_metrics()} FROM s)")
+
 CANDIDATE_INTERVALS_SQL = (f"WITH s AS ({ENSEMBLE_MEANS_SQL}), e AS (SELECT run_id, abs(pIC50_true - pIC50_oof) AS e "
                            f"FROM ({OUT_OF_FOLD_SQL}) WHERE pIC50_oof IS NOT NULL), "
                            "o AS (SELECT run_id, e, row_number() OVER (PARTITION BY run_id ORDER BY e) AS i, "

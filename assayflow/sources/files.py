@@ -24,6 +24,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def move(spark: SparkSession, source: str, path: str) -> None:
+    """Give a finished folder the name ``path``, which must be free."""
+    fs, target = _fs_path(spark, path)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(_fs_path(spark, source)[1], target):
+        raise FileExistsError(f"{path} already exists")
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a fresh folder beside ``path``, then give it that name.
 
@@ -34,9 +42,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise FileExistsError(f"{path} already exists")
     attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
     write(attempt)
-    fs, source = _fs_path(spark, attempt)
-    if exists(spark, path) or not fs.rename(source, _fs_path(spark, path)[1]):
-        raise FileExistsError(f"{path} already exists")
+    move(spark, attempt, path)
 
 
 def names(spark: SparkSession, path: str) -> list[str]:

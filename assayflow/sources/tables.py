@@ -89,6 +89,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Headed CSV as other programs read it: quotes are doubled, and spaces at the ends of a text are kept.
+CSV_FORM = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a stored table: ``<tables_dir>/<name>.parquet``."""
     return os.path.join(tables_dir, f"{name}.parquet")

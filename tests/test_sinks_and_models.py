@@ -178,6 +178,8 @@ def test_submission_files_follow_row_order(spark, sf001, workdir):
     back = spark.read.option("header", True).csv(path)
     assert back.columns == ["ID", "ASK1_IC50_nM"] and back.count() == subs.filter(
         F.col("run_id") == written[0].run_id).count()
+    with pytest.raises(FileExistsError):
+        scoring.write_submissions(subs, runs, workdir)
 
 
 def test_boosted_models_score_with_their_best_epoch(spark, sf0001, workdir):
