@@ -5,7 +5,7 @@ it.  :func:`load_new_files` loads every file once.  A load adds one folder to th
 store, complete under its number or not there at all::
 
     <root>/00000007/ledger    the delivery, its files, its rows and records
-                   /records   one row per record in the files, in record order
+                   /records   one row per record in the files
                    /values    how many new records each molecule and value got
                    /changes   labels that the new records inserted or changed
                    /all_values, /all_labels   sums so far, in every twelfth load
@@ -91,14 +91,14 @@ def load_files(spark: SparkSession, files: list[str], delivery: str, lookup: Dat
                .agg(F.any_value("Smiles").alias("Smiles"), F.any_value("pIC50").alias("pIC50"), F.count(F.lit(1)).alias("n_rows")))
 
     def write(attempt: str) -> None:
-        # Stored ids lie in record order, so a range of them touches few files.
+        # Ids mostly rise with time, so a range of them touches the files of few loads.
         low, high = spark.read.schema("record_id bigint").parquet(*files).agg(F.min("record_id"), F.max("record_id")).first()
         known = (_read(spark, root, loads, "records", RECORDS).where(F.col("record_id").between(low, high)).groupBy("record_id")
                  .agg(F.bool_or(F.col("delivery") == delivery).alias("here")))
         records = arrived.join(known, "record_id", "left").select(
             "record_id", "Smiles", "pIC50", "n_rows", F.col("here").isNull().alias("is_new"),
             (~F.coalesce("here", F.lit(False))).alias("is_first"), F.lit(delivery).alias("delivery"))
-        records.orderBy("record_id").write.parquet(f"{attempt}/records")
+        records.write.parquet(f"{attempt}/records")
         records = spark.read.schema(RECORDS).parquet(f"{attempt}/records")
 
         kept = activity(records.where("is_new"), "pIC50").where(in_label_range("value"))
