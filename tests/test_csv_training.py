@@ -55,3 +55,12 @@ def test_unfit_files_fail_before_training(spark, tmp_path):
             intake.train_and_score(spark, export, candidates, lookup, str(tmp_path / "none"))
     assert not (tmp_path / "none").exists()
     assert [tuple(r) for r in intake.csv_candidates(spark, bare).orderBy("position").collect()] == [(0, "0", "C"), (1, "1", "C")]
+
+
+def test_a_file_without_any_known_structure_has_no_values(spark, tmp_path):
+    texts = [("CN" * n + "O" * m, 6 + n / 2) for n in range(1, 7) for m in range(3)]
+    lookup = spark.createDataFrame([(t, t, t[:4] + t[-2:]) for t, _ in texts], "raw string, canonical string, scaffold string")
+    export = write(tmp_path / "export.csv", ["Smiles", "pIC50"], texts)
+    candidates = write(tmp_path / "candidates.csv", ["Smiles"], [("unknown",), ("other",)])
+    scored = intake.train_and_score(spark, export, candidates, lookup, str(tmp_path / "run"), k=2).orderBy("position").collect()
+    assert [tuple(r) for r in scored] == [(0, "0", None), (1, "1", None)]
