@@ -3,21 +3,16 @@
 The pieces of a molecule are the different runs of three tokens of its text.  Two
 molecules are as similar as the share of their pieces that both have.
 
-:func:`similar_sets` finds all pairs, exactly.  With each molecule's pieces ordered
-from rare to common, two similar ones must share one of their first few, so only
-molecules that share a rare piece meet, and they are compared where they meet.
-
-:func:`most_similar` looks for the best match, however low.  Each molecule gets 256 MinHash values.  A band joins some of them to one key, and
-molecules that share a key are compared exactly.  Long bands bring few
-candidates, but surely find close matches only; so every molecule is first searched with
-long bands, and those without a match above the similarity that the bands surely
-find are searched again with shorter ones.
+Both searches are exact.  Molecules are dealt into parts of bounded size, and every two
+parts meet in one task.  There, one side is put into groups of molecules with much
+in common.  No molecule shares more with a member of a group than with all pieces
+of the group together, so most groups are passed over, and only the others'
+members are compared one by one.  Pieces are told apart by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from math import exp, log
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,54 +22,129 @@ from pyspark.sql import functions as F
 from assayflow.functions.tokens import tokens
 from assayflow.session import checkpointed
 
-HASHES = 256
-BAND_LENGTHS = (8, 5, 3, 1)
-MISSED = 0.02  # of the matches at the similarity that a band length counts as sure
+PART_ROWS = 32_768  # at most so many molecules of either side meet in one task
+LEAST_ROWS = 4_096  # smaller tables are dealt out too, down to this
+GROUP_ROWS = 64
+SLOTS = 1024  # pieces share these where only a bound is needed
 
 
 def pieces(smiles: Column | str) -> Column:
     """The distinct runs of three tokens; a shorter text is one piece."""
-    found = tokens(smiles)
-    runs = F.transform(found, lambda t, at: F.concat_ws(" ", t, F.get(found, at + 1), F.get(found, at + 2)))
-    return F.array_distinct(F.slice(runs, 1, F.greatest(F.size(found) - 2, F.lit(1))))
-
-
-def similarity(a: Column | str, b: Column | str) -> Column:
-    """Pieces in both over pieces in either."""
-    both = F.size(F.array_intersect(a, b))
-    either = F.size(a) + F.size(b) - both
-    return F.when(either > 0, both / either).otherwise(F.lit(1.0))
-
-
-def sure_similarity(length: int) -> float:
-    """The similarity from which on bands of this length find all but ``MISSED`` of the matches."""
-    return (1 - exp(log(MISSED) / (HASHES // length))) ** (1 / length)
-
-
-def band_keys(parts: Column, length: int) -> Column:
-    """One key for each band of ``length`` MinHash values, which tells bands apart too."""
-
-    @F.pandas_udf("array<long>")
-    def keys(hashes: pd.Series) -> pd.Series:
-        sizes = hashes.map(len).to_numpy()
-        if not sizes.sum():
-            return pd.Series([[] for _ in sizes])
-        flat = np.concatenate(hashes.to_list()).astype(np.int64).view(np.uint64)
-        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-        seeds = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (2, HASHES), np.uint64) | np.uint64(1)
-        found = np.zeros((int((sizes > 0).sum()), HASHES // length), np.uint64)
-        for band in range(found.shape[1]):
-            for i in range(band * length, (band + 1) * length):
-                mixed = (flat ^ seeds[0, i]) * seeds[1, i]
-                least = np.minimum.reduceat((mixed ^ mixed >> np.uint64(32)) * seeds[1, i], starts)
-                found[:, band] = (found[:, band] ^ least) * seeds[0, band]
-        out = np.full(len(sizes), None)
-        rows = iter(found.view(np.int64))
-        for at, size in enumerate(sizes):
-            out[at] = next(rows) if size else []
-        return pd.Series(out)
-
-    return keys(F.transform(parts, lambda p: F.xxhash64(p)))
+    def runs(found: Column) -> Column:
+        each = F.transform(found, lambda t, at: F.concat_ws(" ", t, F.get(found, at + 1), F.get(found, at + 2)))
+        return F.array_distinct(F.slice(each, 1, F.greatest(F.size(found) - 2, F.lit(1))))
+
+    # Inside an outer array the tokens are a variable, found once and not again for each of them.
+    return F.get(F.transform(F.array(tokens(smiles)), runs), F.lit(0))
+
+
+def hashed(parts: Column | str) -> Column:
+    """Pieces as sorted numbers, equal for molecules with the same pieces."""
+    return F.array_sort(F.transform(parts, lambda p: F.xxhash64(p)))
+
+
+class PieceSets:
+    """The pieces of many molecules, end to end, as numbers from 0 that the ``names`` of all pieces give."""
+
+    def __init__(self, found: pd.Series, names: np.ndarray):
+        self.sizes = found.map(len).to_numpy(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.searchsorted(names, np.concatenate(found.to_list()))
+
+    def of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of some molecules, and for each the place of its molecule in ``rows``."""
+        sizes = self.sizes[rows]
+        at = np.repeat(np.arange(len(rows)), sizes)
+        return self.flat[np.arange(len(at)) + np.repeat(self.starts[rows] - np.cumsum(sizes) + sizes, sizes)], at
+
+    def slots(self, rows: np.ndarray) -> np.ndarray:
+        """How many pieces of each molecule fall into each slot."""
+        found, at = self.of(rows)
+        return np.bincount(at * SLOTS + found % SLOTS, minlength=len(rows) * SLOTS).reshape(-1, SLOTS).astype(np.float32)
+
+    def table(self, rows: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
+        """1 where a molecule has the piece of a column; ``columns`` has the column of every piece, ``width`` for the rest."""
+        found, at = self.of(rows)
+        out = np.zeros((len(rows), width + 1), np.float32)
+        out.ravel()[at * (width + 1) + columns[found]] = 1
+        return out[:, :width]
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        for start in range(0, len(self.sizes), 4096):
+            yield np.arange(start, min(start + 4096, len(self.sizes)))
+
+
+class Groups:
+    """Molecules of ``b`` grouped by likeness to some of them, and the most that each one of ``a`` can share with any member."""
+
+    def __init__(self, a: PieceSets, b: PieceSets, n_pieces: int):
+        self.a, self.b, self.n_pieces = a, b, n_pieces
+        heads = np.unique(np.linspace(0, len(b.sizes) - 1, -(-len(b.sizes) // GROUP_ROWS)).astype(np.int64))
+        wanted = b.slots(heads).T
+        group = np.concatenate([(shared / (b.sizes[rows, None] + b.sizes[heads] - shared)).argmax(axis=1)
+                                for rows in b.blocks() for shared in [b.slots(rows) @ wanted]])
+        order = np.argsort(group, kind="stable")
+        self.members = [m for m in np.split(order, np.searchsorted(group[order], np.arange(1, len(heads)))) if len(m)]
+        self.least = np.array([b.sizes[m].min() for m in self.members])
+        self.most = np.array([b.sizes[m].max() for m in self.members])
+        union = np.stack([b.slots(m).max(axis=0) > 0 for m in self.members]).T.astype(np.float32)
+        self.bound = np.concatenate([a.slots(rows) @ union for rows in a.blocks()]).T  # groups x molecules of a
+
+    def shared(self, group: int, rows: np.ndarray) -> np.ndarray:
+        """How many pieces each of these molecules of ``a`` shares with each member."""
+        found = np.unique(self.b.of(self.members[group])[0])
+        columns = np.full(self.n_pieces, len(found))
+        columns[found] = np.arange(len(found))
+        return self.a.table(rows, columns, len(found)) @ self.b.table(self.members[group], columns, len(found)).T
+
+
+def grouped(a: pd.Series, b: pd.Series) -> Groups:
+    names = np.unique(np.concatenate([*a, *b]))
+    return Groups(PieceSets(a, names), PieceSets(b, names), len(names))
+
+
+def meet(a: DataFrame, b: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str, once: bool = False) -> DataFrame:
+    """``compare`` on every part of ``a`` with every part of ``b``; with ``once``, both are the same table and two parts meet once."""
+    rows = [a.count(), a.count() if once else b.count()]
+    n, m = (max(1, -(-count // PART_ROWS), min(4, count // LEAST_ROWS)) for count in rows)
+    part = lambda parts: F.pmod(F.xxhash64("Smiles"), F.lit(parts)).cast("int")
+    left = a.withColumn("i", part(n)).withColumn("j", F.explode(F.sequence(F.col("i") if once else F.lit(0), F.lit(m - 1))))
+    right = b.withColumn("j", part(m)).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("j") if once else F.lit(n - 1))))
+    both = left.withColumn("first", F.lit(True)).unionByName(right.withColumn("first", F.lit(False)))
+
+    def apart(rows: pd.DataFrame) -> pd.DataFrame:
+        return compare(rows[rows["first"]].reset_index(drop=True), rows[~rows["first"]].reset_index(drop=True))
+
+    # Few rows, much work: the parts are spread by number, not by bytes.
+    return both.repartition(2 * n * m, "i", "j").groupBy("i", "j").applyInPandas(apart, schema)
+
+
+def best_matches(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+    """The most similar row of ``b`` for each of ``a``, the last by text among equals."""
+    if a.empty or b.empty:
+        return pd.DataFrame({"Smiles": [], "nearest_Smiles": [], "similarity": []}, dtype=object)
+    b = b.sort_values("Smiles", ascending=False, ignore_index=True)
+    groups = grouped(a["pieces"], b["pieces"])
+    sizes, others = groups.a.sizes, groups.b.sizes
+    best, at = np.full(len(a), -1.0), np.full(len(a), len(b))
+
+    def search(group: int, rows: np.ndarray) -> None:
+        members = groups.members[group]
+        shared = groups.shared(group, rows).astype(float)
+        found = shared / (sizes[rows, None] + others[members] - shared)
+        first = found.argmax(axis=1)
+        value, place = found[np.arange(len(rows)), first], members[first]
+        better = (value > best[rows]) | ((value == best[rows]) & (place < at[rows]))
+        best[rows[better]], at[rows[better]] = value[better], place[better]
+
+    limit = groups.bound / (sizes + np.maximum(groups.least[:, None] - groups.bound, 0))
+    likely = limit.argmax(axis=0)
+    for only_likely in (True, False):
+        for group in range(len(groups.members)):
+            rows = np.flatnonzero(likely == group if only_likely else (limit[group] >= best - 1e-6) & (likely != group))
+            if len(rows):
+                search(group, rows)
+    return pd.DataFrame({"Smiles": a["Smiles"], "nearest_Smiles": b["Smiles"].to_numpy()[at], "similarity": best})
 
 
 def most_similar(queries: DataFrame, known: DataFrame) -> DataFrame:
@@ -84,52 +154,47 @@ def most_similar(queries: DataFrame, known: DataFrame) -> DataFrame:
     is named.  A text that shares nothing with any known molecule gets the first
     of those; NULL only if there are none.
     """
-    split = lambda df: checkpointed(df.select("Smiles").distinct().withColumn("pieces", pieces("Smiles")))
-    base = split(known).select(F.col("Smiles").alias("nearest_Smiles"), F.col("pieces").alias("other"))
-    everyone = split(queries)
-    left, found = everyone, []
-    for length in BAND_LENGTHS:
-        asked = left.select("Smiles", F.explode(band_keys(F.col("pieces"), length)).alias("key"))
-        offered = base.select("nearest_Smiles", F.explode(band_keys(F.col("other"), length)).alias("key"))
-        pairs = asked.join(offered, "key").select("Smiles", "nearest_Smiles").distinct()
-        scored = pairs.join(left, "Smiles").join(base, "nearest_Smiles").select(
-            "Smiles", F.struct(similarity("pieces", "other").alias("similarity"), "nearest_Smiles").alias("match"))
-        best = checkpointed(scored.groupBy("Smiles").agg(F.max("match").alias("match")))
-        found.append(best)
-        left = checkpointed(left.join(best.where(F.col("match.similarity") >= sure_similarity(length)), "Smiles", "left_anti"))
-        if left.isEmpty():
-            break
-    best = reduce(DataFrame.union, found).groupBy("Smiles").agg(F.max("match").alias("match"))
-    first = base.agg(F.min("nearest_Smiles")).first()[0]
+    everyone = checkpointed(queries.select("Smiles").distinct().withColumn("pieces", hashed(pieces("Smiles"))))
+    asked = checkpointed(everyone.where(F.size("pieces") > 0).groupBy("pieces").agg(F.min("Smiles").alias("Smiles")))
+    base = checkpointed(known.select("Smiles", hashed(pieces("Smiles")).alias("pieces")).groupBy("pieces").agg(F.max("Smiles").alias("Smiles")))
+    found = meet(asked, base.where(F.size("pieces") > 0), best_matches, "Smiles string, nearest_Smiles string, similarity double")
+    best = (found.where("similarity > 0").groupBy("Smiles").agg(F.max(F.struct("similarity", "nearest_Smiles")).alias("match"))
+            .join(asked, "Smiles").select("pieces", "match"))
+    first = known.agg(F.min("Smiles")).first()[0]
     match = F.coalesce("match", F.struct(F.lit(0.0).alias("similarity"), F.lit(first).cast("string").alias("nearest_Smiles")))
-    return (everyone.select("Smiles").join(best, "Smiles", "left").withColumn("match", match)
+    return (everyone.join(best, "pieces", "left").withColumn("match", match)
             .select("Smiles", "match.nearest_Smiles", F.when(F.col("match.nearest_Smiles").isNotNull(), F.col("match.similarity")).alias("similarity")))
 
 
-def with_rare_first(df: DataFrame, by: list[str]) -> DataFrame:
-    """Sorts ``pieces`` from the rarest within the ``by`` columns to the most common."""
-    each = df.select(*by, "Smiles", F.explode("pieces").alias("piece"))
-    known = each.groupBy(*by, "piece").agg(F.count(F.lit(1)).alias("n"))
-    ordered = each.join(known, [*by, "piece"]).groupBy(*by, "Smiles").agg(F.array_sort(F.collect_list(F.struct("n", "piece")))["piece"].alias("pieces"))
-    return df.drop("pieces").join(ordered, [*by, "Smiles"])
-
-
-def similar_sets(sets: DataFrame, by: tuple[str, ...] = (), tenths: int = 8) -> DataFrame:
-    """``*by, a, b, similarity`` of all pairs that are at least ``tenths`` / 10 similar, each once, with ``a`` before ``b``.
+def similar_sets(sets: DataFrame, counts: Callable[[pd.DataFrame, pd.DataFrame], pd.Series], tenths: int = 8) -> DataFrame:
+    """``a, b, similarity`` of the pairs that are at least ``tenths`` / 10 similar, each once.
 
     ``sets`` has different ``Smiles`` with different ``pieces`` (no nulls, none
-    empty) for each value of the ``by`` columns; only rows equal in those are compared.
+    empty).  Its other columns decide which pairs count: ``counts`` gets two tables of
+    equal length and tells for each line whether that pair is wanted.
     """
-    sized = checkpointed(with_rare_first(sets.select(*by, "Smiles", "pieces"), list(by)).withColumn("size", F.size("pieces")))
-    least = F.ceil(F.col("size") * tenths / 10)  # pieces that a similar molecule must share
-    first = sized.select(*by, "Smiles", "pieces", "size", F.posexplode(F.slice("pieces", F.lit(1), (F.col("size") - least + 1).cast("int"))).alias("at", "piece"))
-    side = lambda name: first.select(*by, "piece", *[F.col(c).alias(f"{name}_{c}") for c in ("Smiles", "pieces", "size", "at")])
-    together = F.col("a_size") + F.col("b_size")
-    shared = F.array_intersect("a_pieces", "b_pieces")
-    enough = lambda n: n * (10 + tenths) >= together * tenths
-    # A pair counts where it meets at its rarest shared piece; only pieces from there on can be shared.
-    met = side("a").join(side("b"), [*by, "piece"]).where(
-        (F.col("a_Smiles") < F.col("b_Smiles")) & enough(F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at")))
-        & (F.get(shared, F.lit(0)) == F.col("piece")) & enough(F.size(shared)))
-    return met.select(*by, F.col("a_Smiles").alias("a"), F.col("b_Smiles").alias("b"),
-                      (F.size(shared) / (together - F.size(shared))).alias("similarity"))
+
+    def pairs(a: pd.DataFrame, b: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        groups = grouped(a["pieces"], b["pieces"])
+        sizes, others = groups.a.sizes, groups.b.sizes
+        same_part = a["i"].iat[0] == a["j"].iat[0]
+        for group, members in enumerate(groups.members):
+            least, most = groups.least[group], groups.most[group]
+            enough = groups.bound[group] * (10 + tenths) >= tenths * (sizes + np.maximum(least, sizes * tenths / 10)) - 1e-3
+            rows = np.flatnonzero(enough & (most * 10 >= sizes * tenths) & (sizes * 10 >= least * tenths))
+            if not len(rows):
+                continue
+            shared = groups.shared(group, rows)
+            x, y = np.nonzero(shared * (10 + tenths) >= (sizes[rows, None] + others[members]) * tenths)
+            one, other, both = a.iloc[rows[x]].reset_index(drop=True), b.iloc[members[y]].reset_index(drop=True), shared[x, y].astype(float)
+            kept = counts(one, other)
+            if same_part:
+                kept &= one["Smiles"] < other["Smiles"]
+            yield pd.DataFrame({"a": one["Smiles"], "b": other["Smiles"], "similarity": both / (one["pieces"].map(len) + other["pieces"].map(len) - both)})[kept]
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        found = [] if a.empty or b.empty else [p for p in pairs(a, b) if len(p)]
+        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "similarity": []}, dtype=object)
+
+    sized = checkpointed(sets.withColumn("pieces", hashed("pieces")))
+    return meet(sized, sized, compare, "a string, b string, similarity double", once=True)

@@ -38,7 +38,8 @@ def cliffs(labels: DataFrame) -> DataFrame:
     rows = checkpointed(labels.select("Smiles", "pIC50", F.array_sort(pieces("Smiles")).alias("pieces")))
     groups = checkpointed(rows.groupBy("pieces").agg(F.min("Smiles").alias("Smiles"), F.min("pIC50").alias("low"), F.max("pIC50").alias("high")))
     members = rows.join(groups.select("pieces", F.col("Smiles").alias("group")), "pieces").select("group", "Smiles", "pIC50")
-    near = similar_sets(groups.where(F.size("pieces") > 0))
+    far = lambda low, high: high["high"] - low["low"] > CLIFF - 1e-5  # the exact test follows
+    near = checkpointed(similar_sets(groups.where(F.size("pieces") > 0), lambda a, b: far(a, b) | far(b, a)))
     ordered = near.union(near.select("b", "a", "similarity")).union(groups.select("Smiles", "Smiles", F.lit(1.0)))
     apart = lambda low, high: F.round(F.col(high) - F.col(low), 6) >= CLIFF
     reach = (ordered.join(groups.select(F.col("Smiles").alias("a"), "low"), "a").join(groups.select(F.col("Smiles").alias("b"), "high"), "b")
@@ -57,17 +58,26 @@ def activity_cliffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_twins(molecules: DataFrame) -> DataFrame:
-    """Adds ``has_twin`` to ``run_id, fold, Smiles``: whether another fold of the run has a molecule at least 0.8 similar."""
-    rows = checkpointed(molecules.select("run_id", "fold", "Smiles", F.array_sort(pieces("Smiles")).alias("pieces")))
+    """Adds ``has_twin`` to ``run_id, fold, Smiles``: whether another fold of the run has a molecule at least 0.8 similar.
+
+    Similarity does not depend on the run, so all runs are searched at once, over
+    the different sets of pieces.  Sets whose folds are the same in every run
+    are of one kind; only similar sets of different kinds can be new twins.
+    """
+    texts = checkpointed(molecules.select("Smiles").distinct().withColumn("pieces", F.array_sort(pieces("Smiles"))))
+    groups = checkpointed(texts.groupBy("pieces").agg(F.min("Smiles").alias("group")))
+    rows = checkpointed(molecules.select("run_id", "fold", "Smiles").join(texts.join(groups, "pieces").select("Smiles", "group"), "Smiles"))
     # Of molecules with the same pieces, the lowest and highest fold tell whether any is in another one.
-    groups = checkpointed(rows.groupBy("run_id", "pieces").agg(F.min("Smiles").alias("Smiles"), F.min("fold").alias("low"), F.max("fold").alias("high")))
-    near = similar_sets(groups.where(F.size("pieces") > 0), by=("run_id",))
-    both_ways = near.select("run_id", "a", "b").union(near.select("run_id", "b", "a"))
-    folds = groups.select("run_id", F.col("Smiles").alias("b"), "low", "high")
-    around = (both_ways.join(folds, ["run_id", "b"]).select("run_id", "a", "low", "high").union(folds)
-              .groupBy("run_id", F.col("a").alias("Smiles")).agg(F.min("low").alias("low"), F.max("high").alias("high")))
-    reach = groups.select("run_id", "pieces", "Smiles").join(around, ["run_id", "Smiles"]).drop("Smiles")
-    return rows.join(reach, ["run_id", "pieces"]).select("run_id", "fold", "Smiles", ((F.col("low") < F.col("fold")) | (F.col("high") > F.col("fold"))).alias("has_twin"))
+    spans = rows.groupBy("group", "run_id").agg(F.min("fold").alias("low"), F.max("fold").alias("high"))
+    placed = checkpointed(spans.groupBy("group").agg(F.array_sort(F.collect_list(F.struct("run_id", "low", "high"))).alias("runs")))
+    kinds = checkpointed(placed.select("runs").distinct().withColumn("kind", F.monotonically_increasing_id()))
+    kind_of = checkpointed(placed.join(kinds, "runs").select("group", "kind"))
+    sets = groups.where(F.size("pieces") > 0).join(kind_of, "group").select(F.col("group").alias("Smiles"), "pieces", "kind")
+    near = checkpointed(similar_sets(sets, lambda a, b: a["kind"] != b["kind"]).select("a", "b"))
+    around = (near.union(near.select("b", "a")).join(kind_of.withColumnRenamed("group", "b"), "b").select(F.col("a").alias("group"), "kind").distinct()
+              .union(kind_of).join(kinds, "kind").select("group", F.inline("runs"))
+              .groupBy("group", "run_id").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    return rows.join(around, ["group", "run_id"]).select("run_id", "fold", "Smiles", ((F.col("low") < F.col("fold")) | (F.col("high") > F.col("fold"))).alias("has_twin"))
 
 
 def _both_kinds(runs: DataFrame, kind: str, partials: DataFrame) -> DataFrame:

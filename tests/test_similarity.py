@@ -42,3 +42,12 @@ def test_texts_unlike_all_others(spark):
     assert found == {"CCO": ("CCO", 1.0), "C": ("C", 1.0), "FFFF": ("C", 0.0), "": ("C", 0.0)}
     assert [tuple(r) for r in similar.most_similar(table("CCO"), table("x").limit(0)).collect()] == [("CCO", None, None)]
     assert similar.most_similar(table("x").limit(0), table("CCO")).count() == 0
+
+
+def test_the_best_match_is_found_in_whichever_part_it_lies(spark, monkeypatch):
+    monkeypatch.setattr(similar, "PART_ROWS", 40)
+    texts = [a + "CC" * n + b for n in range(1, 4) for a in ("N", "OC", "F", "c1", "Br", "S=") for b in ("O", "N", "[nH]", "Cl", "=O", "#N", "P")]
+    known, asked = texts[::2], texts[1::2]
+    table = lambda of: spark.createDataFrame([(t,) for t in of], "Smiles string")
+    found = {r.Smiles: r.similarity for r in similar.most_similar(table(asked), table(known)).collect()}
+    assert found == {t: pytest.approx(max(alike(t, k) for k in known)) for t in asked}
