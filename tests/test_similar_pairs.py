@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
+
+from assayflow.operators import similar
 from assayflow.operators.similar import pieces
 from assayflow.plans import similarity
 
@@ -28,7 +31,9 @@ def shares(spark, texts):
     return {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(texts, 2)}
 
 
-def test_cliffs_are_all_similar_pairs_with_distant_labels(spark):
+@pytest.mark.parametrize("part_rows", [32_768, 100])
+def test_cliffs_are_all_similar_pairs_with_distant_labels(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(similar, "PART_ROWS", part_rows)
     texts = variants(300)
     label = {t: 6 + random.Random(i).randrange(0, 257) / 64 for i, t in enumerate(texts)}
     want = {(*sorted(pair, key=label.get), share) for pair, share in shares(spark, texts).items()
