@@ -95,19 +95,20 @@ def load_files(spark: SparkSession, files: list[str], delivery: str, lookup: Dat
         low, high = spark.read.schema("record_id bigint").parquet(*files).agg(F.min("record_id"), F.max("record_id")).first()
         known = (_read(spark, root, loads, "records", RECORDS).where(F.col("record_id").between(low, high)).groupBy("record_id")
                  .agg(F.bool_or(F.col("delivery") == delivery).alias("here")))
-        records = arrived.join(known, "record_id", "left").select(
+        # Every load joins the same tables, so none of them is sent through the driver to all tasks each time.
+        records = arrived.join(known.hint("merge"), "record_id", "left").select(
             "record_id", "Smiles", "pIC50", "n_rows", F.col("here").isNull().alias("is_new"),
             (~F.coalesce("here", F.lit(False))).alias("is_first"), F.lit(delivery).alias("delivery"))
         records.write.parquet(f"{attempt}/records")
         records = spark.read.schema(RECORDS).parquet(f"{attempt}/records")
 
         kept = activity(records.where("is_new"), "pIC50").where(in_label_range("value"))
-        (resolve(kept, lookup, keep_scaffold=False).groupBy(F.col("canonical").alias("Smiles"), "value").agg(F.count(F.lit(1)).alias("n"))
+        (resolve(kept.hint("merge"), lookup, keep_scaffold=False).groupBy(F.col("canonical").alias("Smiles"), "value").agg(F.count(F.lit(1)).alias("n"))
          .write.parquet(f"{attempt}/values"))
         added = spark.read.schema(VALUES).parquet(f"{attempt}/values")
 
         before = value_counts(spark, root)
-        touched = before.join(added.select("Smiles").distinct(), "Smiles", "left_semi")
+        touched = before.join(added.select("Smiles").distinct().hint("merge"), "Smiles", "left_semi")
         counts = (touched.select("*", F.col("n").alias("old")).union(added.select("*", F.lit(0).cast("bigint")))
                   .groupBy("Smiles", "value").agg(F.sum("old").alias("before"), F.sum("n").alias("after")))
         changes = label_changes(medians(counts, {"pIC50_before": "before", "pIC50_after": "after"}))
