@@ -18,14 +18,15 @@ from assayflow.sources.files import publish
 from assayflow.sources.tables import read_csv
 
 
-def csv_measurements(spark: SparkSession, path: str) -> DataFrame:
+def csv_measurements(spark: SparkSession, path: str, number: int = 0) -> DataFrame:
     """``export, record_id, Smiles, value`` of one export with ``pIC50`` or ``ic50_nM``.
 
+    ``export`` is the ``number``, as a path in every row would fill the memory of tasks.
     Without a ``record_id`` column every row is a record of its own.
     """
     df = activity(read_csv(spark, path)).filter(~is_missing_word("Smiles"))
     record = F.col("record_id") if "record_id" in df.columns else F.to_json("file_order")
-    return df.select(F.lit(path).alias("export"), record.alias("record_id"), "Smiles", "value")
+    return df.select(F.lit(number).alias("export"), record.alias("record_id"), "Smiles", "value")
 
 
 def labelled_candidates(spark: SparkSession, exports: list[str], candidates: str, lookup: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def labelled_candidates(spark: SparkSession, exports: list[str], candidates: str
     the label that all ``exports`` together give the molecule, NULL if none.
     """
     keys = ("export", "record_id")
-    measured = reduce(DataFrame.unionByName, [csv_measurements(spark, path) for path in exports])
+    measured = reduce(DataFrame.unionByName, [csv_measurements(spark, path, number) for number, path in enumerate(exports)])
     labels = median_labels(resolved_values(measured, lookup, keys), record_keys=keys).withColumnRenamed("Smiles", "canonical")
     rows = ensure_id(read_csv(spark, candidates), "file_order")
     present = rows.select("ID", F.when(~is_missing_word("Smiles"), F.col("Smiles")).alias("Smiles"))

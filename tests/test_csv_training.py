@@ -64,3 +64,8 @@ def test_a_file_without_any_known_structure_has_no_values(spark, tmp_path):
     candidates = write(tmp_path / "candidates.csv", ["Smiles"], [("unknown",), ("other",)])
     scored = intake.train_and_score(spark, export, candidates, lookup, str(tmp_path / "run"), k=2).orderBy("position").collect()
     assert [tuple(r) for r in scored] == [(0, "0", None), (1, "1", None)]
+
+
+def test_measurements_name_their_file_by_number(spark, tmp_path):
+    export = write(tmp_path / "export.csv", ["record_id", "Smiles", "pIC50"], [(1, "C", 7)])
+    assert [tuple(r) for r in intake.csv_measurements(spark, export, 3).collect()] == [(3, "1", "C", 7.0)]
