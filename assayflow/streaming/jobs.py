@@ -84,12 +84,15 @@ def curate_stream(stream: DataFrame, lookup: DataFrame, target: str, checkpoint:
 
 def quarantine_stream(stream: DataFrame, lookup: DataFrame, target: str, checkpoint: str,
                       once: bool = True) -> StreamingQuery:
-    """Append every rejected record (``record_id, Smiles, pIC50, reason``) as it arrives."""
-    records = unique_records(stream.select("record_id", "Smiles", "pIC50"))
-    scored = resolve(activity(records, "pIC50"), lookup, how="left", keep_scaffold=False)
+    """Append every rejected record (``record_id, Smiles, pIC50, reason``) as it arrives.
+
+    Copies of a record are equal, so all are rejected or none; only the ids of
+    rejected records have to be remembered.
+    """
+    scored = resolve(activity(stream.select("record_id", "Smiles", "pIC50"), "pIC50"), lookup, how="left", keep_scaffold=False)
     rejected = (scored.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
                 .select("record_id", "Smiles", "pIC50", "reason"))
-    return _start(rejected, checkpoint, once, "append",
+    return _start(unique_records(rejected), checkpoint, once, "append",
                   lambda w: w.format("parquet").option("path", target))
 
 

@@ -260,3 +260,14 @@ def test_novel_candidates_have_unseen_families(spark, sf001):
     family = {r.raw: r.scaffold for r in spark.read.parquet(f"{sf001}/structure_lookup.parquet").collect()}
     want = {i for i, smiles in canonical.items() if family.get(smiles, "NONE") not in families}
     assert {r.row_id for r in splits.candidate_novelty(spark, sf001).collect()} == want
+
+
+def test_quarantine_remembers_rejected_records_only(spark, workdir):
+    rows = [(i, "C" if i % 4 else None, "7.5") for i in range(40)]  # made-up records, each delivered twice
+    spark.createDataFrame(rows * 2, "record_id long, Smiles string, pIC50 string").write.parquet(f"{workdir}/in")
+    lookup = spark.createDataFrame([("C", "C", "")], "raw string, canonical string, scaffold string")
+    stream = spark.readStream.schema("record_id long, Smiles string, pIC50 string").parquet(f"{workdir}/in")
+    query = jobs.quarantine_stream(stream, lookup, f"{workdir}/out", f"{workdir}/checkpoint")
+    query.awaitTermination()
+    assert sorted(r.record_id for r in spark.read.parquet(f"{workdir}/out").collect()) == list(range(0, 40, 4))
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 10
