@@ -45,7 +45,9 @@ def test_cliffs_are_all_similar_pairs_with_distant_labels(spark, monkeypatch, pa
     assert similarity.cliffs(spark.createDataFrame([], "Smiles string, pIC50 double")).count() == 0
 
 
-def test_twins_are_in_another_fold_of_the_same_run(spark):
+@pytest.mark.parametrize("part_rows", [32_768, 60])
+def test_twins_are_in_another_fold_of_the_same_run(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(similar, "PART_ROWS", part_rows)
     texts = variants(150)
     near = [pair for pair, share in shares(spark, texts).items() if 5 * share >= 4]
     fold = {(run, t): random.Random(f"{run}{t}").randint(1, 2 + run) for run in (1, 2) for t in texts if run == 1 or len(t) % 2}
