@@ -153,6 +153,8 @@ def test_train_score_round_trip(spark, sf0001, workdir):
     assert sub.count() == cands.count()
     resolved = curation.standardize_candidates(spark, sf0001).filter(F.col("Smiles").isNotNull()).count()
     assert sub.filter(F.col("ASK1_IC50_nM").isNotNull()).count() == resolved
+    unknown = cands.where("row_id < 3").withColumn("Smiles", F.lit("unknown")).coalesce(1)
+    assert [r.ASK1_IC50_nM for r in models.score_candidates(spark, result["manifest"], unknown, curation.load_lookup(spark, sf0001)).collect()] == [None] * unknown.count()
     again = models.score_candidates(spark, result["manifest"], cands, curation.load_lookup(spark, sf0001))
     a = {r.row_id: r.ASK1_IC50_nM for r in sub.collect()}
     b = {r.row_id: r.ASK1_IC50_nM for r in again.collect()}
