@@ -4,15 +4,18 @@ The pieces of a molecule are the different runs of three tokens of its text.  Tw
 molecules are as similar as the share of their pieces that both have.
 
 Both searches are exact.  Molecules are dealt into parts of bounded size, and every two
-parts meet in one task.  There, one side is put into groups of molecules with much
-in common.  No molecule shares more with a member of a group than with all pieces
-of the group together, so most groups are passed over, and only the others'
-members are compared one by one.  Pieces are told apart by their 64-bit hashes.
+parts meet in one task.  To find the most similar one, one side is put there into groups
+of molecules with much in common.  No molecule shares more with a member of a group than
+with all pieces of the group together, so most groups are passed over, and only the
+others' members are compared one by one.  To find all similar pairs, a few counts and
+marks of each molecule tell which pairs differ too much; only the pieces of the others are
+compared.  Pieces are told apart by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,6 +29,9 @@ PART_ROWS = 32_768  # at most so many molecules of either side meet in one task
 LEAST_ROWS = 4_096  # smaller tables are dealt out too, down to this
 GROUP_ROWS = 64
 SLOTS = 1024  # pieces share these where only a bound is needed
+SECTIONS = 2
+WORDS = 2  # of 64 marks each; fewer than 256 marks can be counted in a byte
+CELLS = 100_000  # about so many pairs are compared at once
 
 
 def pieces(smiles: Column | str) -> Column:
@@ -50,6 +56,12 @@ class PieceSets:
         self.sizes = found.map(len).to_numpy(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.flat = np.searchsorted(names, np.concatenate(found.to_list()))
+        self.n_names = len(names)
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """Molecule and piece as one number, ascending."""
+        return np.repeat(np.arange(len(self.sizes)), self.sizes) * self.n_names + self.flat
 
     def of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of some molecules, and for each the place of its molecule in ``rows``."""
@@ -69,6 +81,25 @@ class PieceSets:
         out.ravel()[at * (width + 1) + columns[found]] = 1
         return out[:, :width]
 
+    def sections(self) -> np.ndarray:
+        """How many pieces of each molecule fall into each section of all pieces."""
+        found, at = self.of(np.arange(len(self.sizes)))
+        return np.bincount(at * SECTIONS + found % SECTIONS, minlength=len(self.sizes) * SECTIONS).reshape(-1, SECTIONS)
+
+    def marks(self) -> np.ndarray:
+        """A bit for each slot that a molecule has pieces in: words x molecules."""
+        found, at = self.of(np.arange(len(self.sizes)))
+        taken = np.zeros((len(self.sizes), WORDS * 64), bool)
+        taken[at, found % (WORDS * 64)] = True
+        return np.ascontiguousarray(np.packbits(taken, axis=1).view(np.uint64).T)
+
+    def shared(self, rows: np.ndarray, other: PieceSets, others: np.ndarray) -> np.ndarray:
+        """How many pieces each of these molecules shares with the one in the same place of ``others``."""
+        found, at = self.of(rows)
+        wanted = others[at] * self.n_names + found
+        place = np.searchsorted(other.keys, wanted)
+        return np.bincount(at[other.keys[np.minimum(place, len(other.keys) - 1)] == wanted], minlength=len(rows))
+
     def blocks(self) -> Iterator[np.ndarray]:
         for start in range(0, len(self.sizes), 4096):
             yield np.arange(start, min(start + 4096, len(self.sizes)))
@@ -166,6 +197,45 @@ def most_similar(queries: DataFrame, known: DataFrame) -> DataFrame:
             .select("Smiles", "match.nearest_Smiles", F.when(F.col("match.nearest_Smiles").isNotNull(), F.col("match.similarity")).alias("similarity")))
 
 
+def close_rows(a: PieceSets, b: PieceSets, tenths: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``a`` and ``b`` that may be ``tenths`` / 10 similar, few of them wrongly and none missing.
+
+    Such molecules differ in few pieces.  They differ in at least as many as their
+    counts per section do, and as their marks do.
+    """
+    most = lambda total: total * (10 - tenths) // (10 + tenths)
+    sections, section_of = np.unique(a.sections(), axis=0, return_inverse=True)
+    others, other_of = np.unique(b.sections(), axis=0, return_inverse=True)
+    marks, other_marks = a.marks(), b.marks()
+    order = np.argsort(section_of, kind="stable")
+    for counts, rows in zip(sections, np.split(order, np.searchsorted(section_of[order], np.arange(1, len(sections))))):
+        near = np.abs(others - counts).sum(axis=1) <= most(others.sum(axis=1) + counts.sum())
+        columns = np.flatnonzero(near[other_of])
+        if not len(columns):
+            continue
+        limit = np.minimum(most(b.sizes[columns] + counts.sum()), 255).astype(np.uint8)
+        found = other_marks[:, columns]
+        step = max(1, CELLS // len(columns))
+        for block in (rows[start:start + step] for start in range(0, len(rows), step)):
+            differ = sum(np.bitwise_count(marks[word, block, None] ^ found[word]) for word in range(WORDS))
+            at = np.flatnonzero(differ <= limit)
+            if len(at):
+                yield block[at // len(columns)], columns[at % len(columns)]
+
+
+def joined(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in fewer, larger blocks."""
+    held, n = [], 0
+    for x, y in found:
+        held.append((x, y))
+        n += len(x)
+        if n >= CELLS:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, n = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def similar_sets(sets: DataFrame, counts: Callable[[pd.DataFrame, pd.DataFrame], pd.Series], tenths: int = 8) -> DataFrame:
     """``a, b, similarity`` of the pairs that are at least ``tenths`` / 10 similar, each once.
 
@@ -175,22 +245,18 @@ def similar_sets(sets: DataFrame, counts: Callable[[pd.DataFrame, pd.DataFrame],
     """
 
     def pairs(a: pd.DataFrame, b: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        groups = grouped(a["pieces"], b["pieces"])
-        sizes, others = groups.a.sizes, groups.b.sizes
         same_part = a["i"].iat[0] == a["j"].iat[0]
-        for group, members in enumerate(groups.members):
-            least, most = groups.least[group], groups.most[group]
-            enough = groups.bound[group] * (10 + tenths) >= tenths * (sizes + np.maximum(least, sizes * tenths / 10)) - 1e-3
-            rows = np.flatnonzero(enough & (most * 10 >= sizes * tenths) & (sizes * 10 >= least * tenths))
-            if not len(rows):
-                continue
-            shared = groups.shared(group, rows)
-            x, y = np.nonzero(shared * (10 + tenths) >= (sizes[rows, None] + others[members]) * tenths)
-            one, other, both = a.iloc[rows[x]].reset_index(drop=True), b.iloc[members[y]].reset_index(drop=True), shared[x, y].astype(float)
-            kept = counts(one, other)
+        a, b = (side.sort_values("Smiles", ignore_index=True) for side in (a, b))
+        names = np.unique(np.concatenate([*a["pieces"], *b["pieces"]]))
+        one, other = PieceSets(a.pop("pieces"), names), PieceSets(b.pop("pieces"), names)
+        for x, y in joined(close_rows(one, other, tenths)):
             if same_part:
-                kept &= one["Smiles"] < other["Smiles"]
-            yield pd.DataFrame({"a": one["Smiles"], "b": other["Smiles"], "similarity": both / (one["pieces"].map(len) + other["pieces"].map(len) - both)})[kept]
+                x, y = x[x < y], y[x < y]
+            kept = counts(a.iloc[x].reset_index(drop=True), b.iloc[y].reset_index(drop=True)).to_numpy(bool)
+            x, y = x[kept], y[kept]
+            shared, total = one.shared(x, other, y), one.sizes[x] + other.sizes[y]
+            kept = shared * (10 + tenths) >= total * tenths
+            yield pd.DataFrame({"a": a["Smiles"].to_numpy()[x], "b": b["Smiles"].to_numpy()[y], "similarity": shared / (total - shared)})[kept]
 
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         found = [] if a.empty or b.empty else [p for p in pairs(a, b) if len(p)]

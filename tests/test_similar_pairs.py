@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from assayflow.operators import similar
@@ -59,3 +61,15 @@ def test_twins_are_in_another_fold_of_the_same_run(spark, monkeypatch, part_rows
     rows = similarity.with_twins(spark.createDataFrame([(r, f, t) for (r, t), f in fold.items()], "run_id long, fold int, Smiles string")).collect()
     assert len(rows) == len(want) and {(r.run_id, r.Smiles): r.has_twin for r in rows} == want
     assert len(set(want.values())) == 2
+
+
+def test_few_pairs_are_compared_piece_by_piece():
+    pick = np.random.default_rng(5)
+    base = [pick.choice(400, size, replace=False) for size in pick.integers(1, 40, 60)]
+    sets = [np.unique(np.where(pick.random(len(b)) < 0.08, pick.integers(0, 400, len(b)), b)) for b in base for _ in range(10)]
+    found = similar.PieceSets(pd.Series(sets), np.arange(400))
+    likely = [pair for x, y in similar.close_rows(found, found, 8) for pair in zip(x.tolist(), y.tolist())]
+    each = [set(s.tolist()) for s in sets]
+    want = {(x, y) for x, a in enumerate(each) for y, b in enumerate(each) if 5 * len(a & b) >= 4 * len(a | b)}
+    assert len(likely) == len(set(likely)) and want <= set(likely)
+    assert len(each) < len(want) and len(likely) < 2 * len(want)
