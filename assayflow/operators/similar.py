@@ -32,6 +32,7 @@ SLOTS = 1024  # pieces share these where only a bound is needed
 SECTIONS = 2
 WORDS = 2  # of 64 marks each; fewer than 256 marks can be counted in a byte
 CELLS = 100_000  # about so many pairs are compared at once
+PIECES = 2_000_000  # about so many pieces are looked up at once, however long the molecules are
 
 
 def pieces(smiles: Column | str) -> Column:
@@ -95,10 +96,13 @@ class PieceSets:
 
     def shared(self, rows: np.ndarray, other: PieceSets, others: np.ndarray) -> np.ndarray:
         """How many pieces each of these molecules shares with the one in the same place of ``others``."""
-        found, at = self.of(rows)
-        wanted = others[at] * self.n_names + found
-        place = np.searchsorted(other.keys, wanted)
-        return np.bincount(at[other.keys[np.minimum(place, len(other.keys) - 1)] == wanted], minlength=len(rows))
+        counts = []
+        for block in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(np.cumsum(self.sizes[rows]) // PIECES)) + 1):
+            found, at = self.of(rows[block])
+            wanted = others[block][at] * self.n_names + found
+            place = np.minimum(np.searchsorted(other.keys, wanted), len(other.keys) - 1)
+            counts.append(np.bincount(at[other.keys[place] == wanted], minlength=len(block)))
+        return np.concatenate(counts)
 
     def blocks(self) -> Iterator[np.ndarray]:
         for start in range(0, len(self.sizes), 4096):

@@ -73,3 +73,15 @@ def test_few_pairs_are_compared_piece_by_piece():
     want = {(x, y) for x, a in enumerate(each) for y, b in enumerate(each) if 5 * len(a & b) >= 4 * len(a | b)}
     assert len(likely) == len(set(likely)) and want <= set(likely)
     assert len(each) < len(want) and len(likely) < 2 * len(want)
+
+
+def test_pieces_of_long_molecules_are_looked_up_in_blocks(monkeypatch):
+    monkeypatch.setattr(similar, "PIECES", 1_000)
+    looked_up, of = [], similar.PieceSets.of
+    monkeypatch.setattr(similar.PieceSets, "of", lambda self, rows: looked_up.append(self.sizes[rows].sum()) or of(self, rows))
+    sets = [np.arange(start, start + 300) for start in range(0, 200, 10)]
+    found = similar.PieceSets(pd.Series(sets), np.arange(500))
+    x, y = (side.ravel() for side in np.indices((20, 20)))
+    assert found.shared(x, found, y).tolist() == (300 - 10 * np.abs(x - y)).tolist()
+    assert max(looked_up) <= 1_300 and sum(looked_up) == 400 * 300
+    assert found.shared(x[:0], found, y[:0]).tolist() == []
